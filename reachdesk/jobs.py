@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachdesk.operators import classify, cleaning, reports
-from reachdesk.sources.tables import load_call_log, load_queue_snapshot
+from reachdesk.operators import activity, classify, cleaning, joins, quality, reports, trends
+from reachdesk.sources import cells
+from reachdesk.sources.tables import (
+    load_call_log,
+    load_landing_files,
+    load_queue_snapshot,
+    load_sheet_cells,
+)
 
 
 def _queue_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -84,3 +90,141 @@ def penetration_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_report(bucket_summary(spark, data_dir), reports.BUCKET_KEYS)
+
+
+# Row-level joins and roster -------------------------------------------------
+
+def join_queue_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.join_queue_calls(*_queue_calls(spark, data_dir))
+
+
+def fill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    queue, calls = _queue_calls(spark, data_dir)
+    return joins.fill_flags(joins.join_queue_calls(queue, calls, fill=False))
+
+
+def roster_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.roster_calls(*_queue_calls(spark, data_dir))
+
+
+def associate_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.associate_roster(load_queue_snapshot(spark, data_dir))
+
+
+# Activity and work lists ----------------------------------------------------
+
+def unqueued_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.unqueued_calls(*_queue_calls(spark, data_dir))
+
+
+def uncalled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.uncalled_accounts(*_queue_calls(spark, data_dir))
+
+
+def late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.late_calls(load_call_log(spark, data_dir))
+
+
+def repeat_contact_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.repeat_contact_accounts(*_queue_calls(spark, data_dir))
+
+
+def agent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.agent_activity(*_queue_calls(spark, data_dir))
+
+
+def off_roster_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.off_roster_agents(*_queue_calls(spark, data_dir))
+
+
+def roster_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.roster_name_mismatches(*_queue_calls(spark, data_dir))
+
+
+# Trends --------------------------------------------------------------------
+
+def bucket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.bucket_trend(*_queue_calls(spark, data_dir))
+
+
+def bucket_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.bucket_roll_rates(load_queue_snapshot(spark, data_dir))
+
+
+def days_delinquent_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.days_delinquent_profile(load_queue_snapshot(spark, data_dir))
+
+
+# Quality -------------------------------------------------------------------
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_accounts(load_queue_snapshot(spark, data_dir))
+
+
+def roster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.roster_overlap(*_queue_calls(spark, data_dir))
+
+
+def unknown_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_sheets(load_sheet_cells(spark, data_dir))
+
+
+def empty_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.empty_sheets(load_sheet_cells(spark, data_dir))
+
+
+def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_columns(load_sheet_cells(spark, data_dir))
+
+
+def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    queue, calls = _queue_calls(spark, data_dir)
+    return quality.quality_findings(
+        load_sheet_cells(spark, data_dir), load_landing_files(spark, data_dir), queue, calls
+    )
+
+
+# Workbook cells --------------------------------------------------------------
+
+def select_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.select_workbooks(load_landing_files(spark, data_dir))
+
+
+def slice_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.slice_cells(load_sheet_cells(spark, data_dir))
+
+
+def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.drop_empty_columns(load_sheet_cells(spark, data_dir))
+
+
+def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.promote_header(load_sheet_cells(spark, data_dir))
+
+
+def read_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.read_call_log(load_sheet_cells(spark, data_dir))
+
+
+def resolve_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.resolve_sheet_layout(load_sheet_cells(spark, data_dir))
+
+
+def normalize_queue_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.normalize_queue_sheet(load_sheet_cells(spark, data_dir))
+
+
+def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.union_sheets(cells.sheets_by_associate_column(load_sheet_cells(spark, data_dir)))
+
+
+def read_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.read_queues(load_sheet_cells(spark, data_dir))
+
+
+def parse_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.parse_snapshot_date(load_sheet_cells(spark, data_dir))
+
+
+def account_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.account_as_text(load_sheet_cells(spark, data_dir))

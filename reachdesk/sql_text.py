@@ -1,15 +1,31 @@
 """Access to the DuckDB check queries kept beside the operators.
 
 Some operators carry a plain-SQL statement of what they compute, written
-row by row in the most direct form.  Tests run it in DuckDB over the same
-tables and compare it with the Spark plan, which is usually shaped quite
-differently for scale.
+row by row in the most direct form (``{name}.sql`` beside the operator's
+module).  Tests run it in DuckDB over the same tables and compare it with
+the Spark plan, which is shaped quite differently for scale.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_PACKAGES = ["reachdesk.operators", "reachdesk.sources", "reachdesk.plans"]
+
+# Reports that keep a subset of the bucket report's columns.
+_BUCKET_SUBSETS = {
+    "queue_size": ["Queue_total"],
+    "contact_counts": ["Total_RPC", "Unique_RPC"],
+    "promise_counts": ["Total_PTP", "Unique_PTP"],
+    "direction_counts": ["Outbound_RPC", "Outbound_PTP", "Inbound_RPC", "Inbound_PTP"],
+    "team_counts": [
+        f"{team}_{part}"
+        for team in ("HD", "GC", "CR")
+        for part in ("RPC", "PTP", "OB_RPC", "OB_PTP", "IB_RPC", "IB_PTP")
+    ],
+    "penetration_rates": ["Queue_total", "Unique_RPC", "Unique_PTP", "U_RPC_Q", "U_PTP_Q"],
+}
+
 
 def load_sql(package: str, name: str) -> str:
     """Text of ``{name}.sql`` in the given package folder."""
@@ -18,3 +34,25 @@ def load_sql(package: str, name: str) -> str:
 
 def operator_sql(name: str) -> str:
     return load_sql("reachdesk.operators", name)
+
+
+def check_sql(name: str) -> str | None:
+    """The check query for an operator or job name, or None when it has none."""
+    if name in _BUCKET_SUBSETS:
+        cols = ", ".join(["Batch_Date", "Bucket", "Date"] + _BUCKET_SUBSETS[name])
+        return f"SELECT {cols} FROM (\n{operator_sql('bucket_summary')}\n) AS report"
+    for package in _PACKAGES:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    return None
+
+
+def check_sql_names() -> list[str]:
+    """Every name that has a check query."""
+    names = set(_BUCKET_SUBSETS)
+    for package in _PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                names.add(entry.name[: -len(".sql")])
+    return sorted(names)

@@ -35,8 +35,7 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     rows = cur.fetchall()
-    frame = pd.DataFrame.from_records(rows, columns=columns, coerce_float=False)
-    return frame.astype(object)
+    return pd.DataFrame(rows, columns=columns, dtype=object)
 
 
 def _norm(value):
@@ -48,6 +47,8 @@ def _norm(value):
         return round(value, 9)
     if isinstance(value, Decimal):
         return round(float(value), 9)
+    if value is pd.NaT:
+        return None
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
