@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachdesk.operators import activity, classify, cleaning, joins, quality, reports, trends
+from reachdesk.operators import activity, classify, cleaning, joins, quality, reports, scrub, trends
 from reachdesk.sources import cells
 from reachdesk.sources.tables import (
     load_call_log,
@@ -228,3 +228,31 @@ def parse_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.account_as_text(load_sheet_cells(spark, data_dir))
+
+
+# Pseudonymisation -----------------------------------------------------------
+
+def identifier_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrub.identifier_domain(*_queue_calls(spark, data_dir))
+
+
+def first_seen_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrub.first_seen_ordinal(*_queue_calls(spark, data_dir))
+
+
+def account_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrub.account_pseudonyms(first_seen_ordinal(spark, data_dir))
+
+
+def agent_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrub.agent_pseudonyms(first_seen_ordinal(spark, data_dir))
+
+
+def apply_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    queue, calls = _queue_calls(spark, data_dir)
+    accounts, staff = scrub.lookups(queue, calls)
+    return scrub.apply_pseudonyms(queue, accounts, staff)
+
+
+def scrub_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scrub.scrub_dataset(*_queue_calls(spark, data_dir))

@@ -60,6 +60,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the session's shared checkpoint folder."""
+    value = checkpoint_dir(spark)
+    spark.sparkContext.setCheckpointDir(value)
+    return value
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
     try:
