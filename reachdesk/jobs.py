@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachdesk.operators import activity, classify, cleaning, joins, quality, reports, scrub, trends
-from reachdesk.sources import cells
+from reachdesk.plans import daily
+from reachdesk.sources import cells, sinks
 from reachdesk.sources.tables import (
     load_call_log,
     load_landing_files,
@@ -256,3 +257,35 @@ def apply_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrub_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrub.scrub_dataset(*_queue_calls(spark, data_dir))
+
+
+# Whole jobs ----------------------------------------------------------------
+
+def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_reports(*_queue_calls(spark, data_dir))
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three report CSV folders, then read the bucket folder back."""
+    queue, calls = _queue_calls(spark, data_dir)
+    folder = sinks.scratch_folder(spark, "reports")
+    written = daily.write_report_files(queue, calls, folder, header="reports")
+    schema = ", ".join(
+        [f"{k} {'string' if k == 'Bucket' else 'date'}" for k in reports.BUCKET_KEYS]
+        + [f"{m} {'double' if m.startswith('U_') else 'bigint'}" for m in reports.BUCKET_MEASURES]
+    )
+    return sinks.read_report(spark, written["bucket"], schema)
+
+
+def write_scrubbed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both scrubbed tables, read them back and tag them by source."""
+    queue, calls = scrub.scrub_tables(*_queue_calls(spark, data_dir))
+    folder = sinks.scratch_folder(spark, "scrubbed")
+    sinks.write_scrubbed(queue, calls, folder)
+    return scrub.combine_scrubbed(*sinks.read_scrubbed(spark, folder))
+
+
+def scrubbed_associate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The associate report as seen by an analyst who only receives scrubbed tables."""
+    queue, calls = scrub.scrub_tables(*_queue_calls(spark, data_dir))
+    return reports.associate_summary(queue, calls)

@@ -36,8 +36,39 @@ def operator_sql(name: str) -> str:
     return load_sql("reachdesk.operators", name)
 
 
+def _long_form(report: str, sql: str, keys: list[str], person: str | None) -> str:
+    person_col = person if person else "CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT '{report}' AS report, Batch_Date, Bucket, {person_col} AS Person, Date, measure, value\n"
+        f"FROM (UNPIVOT (SELECT {', '.join(keys)}, COLUMNS(* EXCLUDE ({', '.join(keys)}))::DOUBLE\n"
+        f"              FROM ({sql}) AS r)\n"
+        f"      ON COLUMNS(* EXCLUDE ({', '.join(keys)})) INTO NAME measure VALUE value)"
+    )
+
+
+def _daily_reports_sql() -> str:
+    parts = [
+        _long_form("bucket", operator_sql("bucket_summary"), ["Batch_Date", "Bucket", "Date"], None),
+        _long_form(
+            "associate", operator_sql("associate_summary"),
+            ["Batch_Date", "Bucket", "Associate", "Date"], "Associate",
+        ),
+        _long_form("agent", operator_sql("agent_summary"), ["Batch_Date", "Bucket", "Agent", "Date"], "Agent"),
+    ]
+    return "-- The three reports in long form.\n" + "\nUNION ALL\n".join(parts)
+
+
+_COMPOSED = {
+    "daily_reports": _daily_reports_sql,
+    "write_report": lambda: operator_sql("bucket_summary"),
+    "write_scrubbed": lambda: operator_sql("scrub_dataset"),
+}
+
+
 def check_sql(name: str) -> str | None:
     """The check query for an operator or job name, or None when it has none."""
+    if name in _COMPOSED:
+        return _COMPOSED[name]()
     if name in _BUCKET_SUBSETS:
         cols = ", ".join(["Batch_Date", "Bucket", "Date"] + _BUCKET_SUBSETS[name])
         return f"SELECT {cols} FROM (\n{operator_sql('bucket_summary')}\n) AS report"
@@ -50,7 +81,7 @@ def check_sql(name: str) -> str | None:
 
 def check_sql_names() -> list[str]:
     """Every name that has a check query."""
-    names = set(_BUCKET_SUBSETS)
+    names = set(_BUCKET_SUBSETS) | set(_COMPOSED)
     for package in _PACKAGES:
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
