@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachdesk.operators import activity, classify, cleaning, joins, quality, reports, scrub, trends
-from reachdesk.plans import daily
+from reachdesk.operators import activity, approx, classify, cleaning, joins, quality, reports, scrub, trends
+from reachdesk.plans import daily, incremental, merge
 from reachdesk.sources import cells, sinks
 from reachdesk.sources.tables import (
+    CALL_COLUMNS,
+    QUEUE_COLUMNS,
     load_call_log,
     load_landing_files,
     load_queue_snapshot,
@@ -289,3 +291,49 @@ def scrubbed_associate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The associate report as seen by an analyst who only receives scrubbed tables."""
     queue, calls = scrub.scrub_tables(*_queue_calls(spark, data_dir))
     return reports.associate_summary(queue, calls)
+
+
+# Approximate views ---------------------------------------------------------
+
+def approx_bucket_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_bucket_reach(*_queue_calls(spark, data_dir))
+
+
+def approx_days_delinquent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_days_delinquent_quantiles(load_queue_snapshot(spark, data_dir))
+
+
+def approx_agent_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_agent_heavy_hitters(load_call_log(spark, data_dir))
+
+
+# Merges and incremental reports ------------------------------------------------
+
+MERGE_ARRIVAL_GROUPS = 3
+
+
+def merge_call_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the call log into a clean table in landing order, then merge the
+    last arrival once more (a rerun must change nothing)."""
+    calls = load_call_log(spark, data_dir)
+    folder = sinks.scratch_folder(spark, "calls-merge")
+    arrivals = merge.landing_groups(calls, "loaded_at", MERGE_ARRIVAL_GROUPS)
+    table = f"{folder}/call_log"
+    merge.merge_call_exports(spark, table, arrivals + arrivals[-1:], f"{folder}/_staging")
+    return merge.read_table(spark, table, CALL_COLUMNS)
+
+
+def merge_queue_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the queue exports into a clean table day group by day group, then
+    merge the last group once more (a rerun must change nothing)."""
+    queue = load_queue_snapshot(spark, data_dir)
+    folder = sinks.scratch_folder(spark, "queue-merge")
+    arrivals = merge.landing_groups(queue, "batch_date", MERGE_ARRIVAL_GROUPS)
+    table = f"{folder}/queue_snapshot"
+    merge.merge_queue_exports(spark, table, arrivals + arrivals[-1:], f"{folder}/_staging")
+    return merge.read_table(spark, table, QUEUE_COLUMNS)
+
+
+def incremental_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    queue, calls = _queue_calls(spark, data_dir)
+    return incremental.incremental_daily_reports(spark, queue, calls, sinks.scratch_folder(spark, "incremental"))

@@ -62,6 +62,7 @@ _COMPOSED = {
     "daily_reports": _daily_reports_sql,
     "write_report": lambda: operator_sql("bucket_summary"),
     "write_scrubbed": lambda: operator_sql("scrub_dataset"),
+    "incremental_daily_reports": _daily_reports_sql,
 }
 
 
