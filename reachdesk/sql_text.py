@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ["reachdesk.operators", "reachdesk.sources", "reachdesk.plans"]
+_PACKAGES = ["reachdesk.operators", "reachdesk.sources", "reachdesk.plans", "reachdesk.streaming"]
 
 # Reports that keep a subset of the bucket report's columns.
 _BUCKET_SUBSETS = {
@@ -63,6 +63,11 @@ _COMPOSED = {
     "write_report": lambda: operator_sql("bucket_summary"),
     "write_scrubbed": lambda: operator_sql("scrub_dataset"),
     "incremental_daily_reports": _daily_reports_sql,
+    "streaming_bucket_summary": lambda: operator_sql("bucket_summary"),
+    "streaming_agent_summary": lambda: operator_sql("agent_summary"),
+    "streaming_call_ingest": lambda: "-- Classified calls, each source row once.\nSELECT DISTINCT * FROM (\n"
+    + operator_sql("classify_calls")
+    + ") AS calls",
 }
 
 
