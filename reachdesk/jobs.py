@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachdesk.operators import activity, approx, classify, cleaning, joins, quality, reports, scrub, trends
-from reachdesk.plans import daily, incremental, merge
+from reachdesk.plans import daily, incremental, ingest, merge
 from reachdesk.sources import cells, sinks
 from reachdesk.sources.tables import (
     CALL_COLUMNS,
@@ -337,3 +337,18 @@ def merge_queue_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     queue, calls = _queue_calls(spark, data_dir)
     return incremental.incremental_daily_reports(spark, queue, calls, sinks.scratch_folder(spark, "incremental"))
+
+
+# Landing-folder ingestion ---------------------------------------------------
+
+def ingest_call_log_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_call_log_workbooks(load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir))
+
+
+def ingest_queue_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_queue_workbooks(load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir))
+
+
+def workbook_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    built = ingest.workbook_daily_reports(load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir))
+    return built["bucket"]

@@ -58,7 +58,60 @@ def _daily_reports_sql() -> str:
     return "-- The three reports in long form.\n" + "\nUNION ALL\n".join(parts)
 
 
+_FILE_NAME = "regexp_extract(path, '[^/]*$')"
+
+
+def _accepted_paths(prefix: str) -> str:
+    return (
+        f"SELECT path FROM landing_files WHERE starts_with({_FILE_NAME}, '{prefix}') "
+        f"AND lower(regexp_extract({_FILE_NAME}, '\\.([^.]*)$', 1)) IN ('xlsx', 'xlsm')"
+    )
+
+
+def _file_day(prefix: str) -> str:
+    start = len(prefix) + 1
+    return f"CAST(try_strptime(substring({_FILE_NAME}, {start}, 8), '%Y%m%d') AS DATE)"
+
+
+def _ingest_calls_sql() -> str:
+    return (
+        "-- Call rows of accepted call-log workbooks with the business day from the file name.\n"
+        f"SELECT path, row_idx, {_file_day('contacts_')} AS batch_date, account_id, call_ts, agent, "
+        "action_code, result_code\n"
+        f"FROM (\n{load_sql('reachdesk.sources', 'read_call_log')}\n) AS rc\n"
+        f"WHERE path IN ({_accepted_paths('contacts_')})"
+    )
+
+
+def _ingest_queues_sql() -> str:
+    return (
+        "-- Queue rows of accepted queue workbooks with the business day from the file name.\n"
+        f"SELECT path, sheet, sheet_idx, row_idx, {_file_day('queues_')} AS batch_date, account_id, "
+        "days_delinquent, snapshot_date, associate, bucket\n"
+        f"FROM (\n{load_sql('reachdesk.sources', 'read_queues')}\n) AS rq\n"
+        f"WHERE path IN ({_accepted_paths('queues_')})"
+    )
+
+
+def _workbook_reports_sql() -> str:
+    report = operator_sql("bucket_summary")
+    report = report.replace("FROM queue_snapshot", "FROM ingested_queue").replace("FROM call_log", "FROM ingested_calls")
+    return (
+        "-- The bucket report over the rows of accepted workbooks.\n"
+        "WITH ingested_queue AS (\n"
+        "  SELECT path AS source_file, bucket AS sheet, sheet_idx, row_idx AS row_pos, batch_date, account_id,\n"
+        f"         days_delinquent, snapshot_date, associate FROM (\n{_ingest_queues_sql()}\n)),\n"
+        "ingested_calls AS (\n"
+        "  SELECT path AS source_file, row_idx AS row_pos, batch_date, account_id, call_ts, agent, action_code,\n"
+        f"         result_code FROM (\n{_ingest_calls_sql()}\n))\n"
+        f"SELECT * FROM (\n{report}\n) AS report"
+    )
+
+
 _COMPOSED = {
+    "ingest_call_log_workbooks": _ingest_calls_sql,
+    "ingest_queue_workbooks": _ingest_queues_sql,
+    "workbook_daily_reports": _workbook_reports_sql,
     "daily_reports": _daily_reports_sql,
     "write_report": lambda: operator_sql("bucket_summary"),
     "write_scrubbed": lambda: operator_sql("scrub_dataset"),
