@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachdesk.operators import activity, approx, classify, cleaning, joins, quality, reports, scrub, trends
+from reachdesk.operators import (
+    activity,
+    approx,
+    classify,
+    cleaning,
+    joins,
+    propensity,
+    quality,
+    reports,
+    scrub,
+    trends,
+)
 from reachdesk.plans import daily, incremental, ingest, merge
 from reachdesk.sources import cells, sinks
 from reachdesk.sources.tables import (
@@ -352,3 +363,10 @@ def ingest_queue_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     built = ingest.workbook_daily_reports(load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir))
     return built["bucket"]
+
+
+# Propensity ----------------------------------------------------------------
+
+def promise_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propensity per queued account and day from a model trained on earlier days."""
+    return propensity.promise_propensity(*_queue_calls(spark, data_dir)).scored
