@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reachdesk.functions import calls as C
 from reachdesk.functions.text import blank_if_null, non_empty, normalised_name
-from reachdesk.operators.cleaning import clean_queue, distinct_call_rows, roster
+from reachdesk.operators.cleaning import distinct_call_rows, matchable_calls, roster
 
 
 def queue_keys(queue: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def call_keys(calls: DataFrame) -> DataFrame:
 def unqueued_calls(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Calls whose account is in no queue that business day (blank accounts included)."""
     return (
-        distinct_call_rows(calls)
+        distinct_call_rows(calls, ["batch_date", "account_id", "agent"])
         .join(queue_keys(queue), ["batch_date", "account_id"], "left_anti")
         .select("source_file", "row_pos", "batch_date", "account_id", "agent")
     )
@@ -45,7 +45,8 @@ def uncalled_accounts(queue: DataFrame, calls: DataFrame) -> DataFrame:
     days_delinquent is the largest value over the account's rows in the bucket.
     """
     return (
-        clean_queue(queue)
+        queue.where(non_empty("account_id"))
+        .select("batch_date", "sheet", "account_id", "days_delinquent")
         .join(call_keys(calls), ["batch_date", "account_id"], "left_anti")
         .groupBy("batch_date", F.col("sheet").alias("bucket"), "account_id")
         .agg(F.max("days_delinquent").alias("days_delinquent"))
@@ -56,7 +57,7 @@ def late_calls(calls: DataFrame) -> DataFrame:
     """Calls that happened on a calendar day before their export's business day."""
     call_day = F.to_date("call_ts")
     return (
-        distinct_call_rows(calls)
+        distinct_call_rows(calls, ["batch_date", "call_ts", "loaded_at"])
         .where(F.col("call_ts").isNotNull() & (call_day < F.col("batch_date")))
         .select(
             "source_file", "row_pos", "batch_date", "call_ts", "loaded_at",
@@ -68,8 +69,7 @@ def late_calls(calls: DataFrame) -> DataFrame:
 def repeat_contact_accounts(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Accounts called at least twice on a business day, with agents and promises."""
     per_account = (
-        distinct_call_rows(calls)
-        .where(non_empty("account_id"))
+        matchable_calls(calls, ["batch_date", "account_id", "agent", "result_code"])
         .groupBy("batch_date", "account_id")
         .agg(
             F.count(F.lit(1)).alias("calls"),
@@ -90,7 +90,7 @@ def agent_activity(queue: DataFrame, calls: DataFrame) -> DataFrame:
     touched, team, and whether the agent is on that day's roster."""
     direction = C.call_direction("action_code")
     per_agent = (
-        distinct_call_rows(calls)
+        distinct_call_rows(calls, ["batch_date", "agent", "account_id", "action_code", "result_code"])
         .withColumn("agent", blank_if_null("agent"))
         .groupBy("batch_date", "agent")
         .agg(
@@ -112,7 +112,9 @@ def agent_activity(queue: DataFrame, calls: DataFrame) -> DataFrame:
 def off_roster_agents(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Agents whose calls on queued accounts miss the agent report because they
     are not on that day's roster; each matched call counted once."""
-    matched = distinct_call_rows(calls).join(queue_keys(queue), ["batch_date", "account_id"], "left_semi")
+    matched = distinct_call_rows(calls, ["batch_date", "account_id", "agent"]).join(
+        queue_keys(queue), ["batch_date", "account_id"], "left_semi"
+    )
     names = roster(queue).withColumnRenamed("associate", "agent")
     return (
         matched.withColumn("agent", blank_if_null("agent"))
@@ -126,7 +128,7 @@ def roster_name_mismatches(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Calling agents that miss the roster only by case or surrounding white space."""
     names = roster(queue)
     per_agent = (
-        distinct_call_rows(calls)
+        distinct_call_rows(calls, ["batch_date", "agent"])
         .where(non_empty("agent"))
         .groupBy("batch_date", "agent")
         .agg(F.count(F.lit(1)).alias("calls"))

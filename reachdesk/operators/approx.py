@@ -70,7 +70,7 @@ def approx_days_delinquent_quantiles(queue: DataFrame, accuracy: int = QUANTILE_
     days = F.col("days_delinquent")
     q = F.percentile_approx(days, [0.5, 0.9], accuracy)
     return (
-        clean_queue(queue)
+        clean_queue(queue, ["batch_date", "sheet", "days_delinquent"])
         .where(days.isNotNull())
         .groupBy("batch_date", F.col("sheet").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -81,7 +81,7 @@ def approx_days_delinquent_quantiles(queue: DataFrame, accuracy: int = QUANTILE_
 def approx_agent_heavy_hitters(calls: DataFrame, min_share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Agents handling at least ``min_share`` of a business day's calls."""
     per_agent = (
-        distinct_call_rows(calls)
+        distinct_call_rows(calls, ["batch_date", "agent"])
         .withColumn("agent", blank_if_null("agent"))
         .groupBy("batch_date", "agent")
         .agg(F.count(F.lit(1)).alias("approx_calls"))

@@ -1,16 +1,18 @@
 """Row-level cleaning of the queue and call tables.
 
 Exports can arrive more than once, so the same source row may appear twice.
-Copies share their source key and are identical, so one copy per key is
-kept.  The key is high-cardinality (file, sheet, row), which spreads the
-de-duplication shuffle evenly whatever the accounts or staff look like.
+Copies share their source key and are identical, so keeping one copy per
+key is a ``distinct`` over the key and the columns a job needs.  Projecting
+first lets Catalyst prune the scan, and a ``distinct`` runs as a hash
+aggregation (a ``dropDuplicates`` on a key would keep the other columns
+with ``first``, which Spark plans as a sort-based aggregation).  The key is
+high-cardinality (file, sheet, row), so the shuffle is even whatever the
+accounts or staff look like.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from reachdesk.functions.text import blank_if_null, empty_as_null, non_empty
 
 QUEUE_ROW_KEY = ["source_file", "sheet", "row_pos"]
@@ -29,35 +31,43 @@ def drop_null_accounts(queue: DataFrame) -> DataFrame:
     return queue.where(non_empty("account_id"))
 
 
-def distinct_queue_rows(queue: DataFrame) -> DataFrame:
-    """One copy of each queue source row (file, sheet, row position)."""
-    return queue.dropDuplicates(QUEUE_ROW_KEY)
+def _distinct_rows(df: DataFrame, key: list[str], columns: list[str] | None) -> DataFrame:
+    if columns is not None:
+        df = df.select(*dict.fromkeys(key + list(columns)))
+    return df.distinct()
 
 
-def distinct_call_rows(calls: DataFrame) -> DataFrame:
-    """One copy of each call source row (file, row position)."""
-    return calls.dropDuplicates(CALL_ROW_KEY)
+def distinct_queue_rows(queue: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One copy of each queue source row (file, sheet, row position).
 
+    With ``columns`` only those columns (and the key) are kept.
+    """
+    return _distinct_rows(queue, QUEUE_ROW_KEY, columns)
 
-def clean_queue(queue: DataFrame) -> DataFrame:
-    """Queue rows with an account, each source row once, empty associate as null."""
-    return distinct_queue_rows(drop_null_accounts(queue)).withColumn(
-        "associate", empty_as_null("associate")
-    )
 
+def distinct_call_rows(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One copy of each call source row (file, row position).
 
-def clean_calls(calls: DataFrame) -> DataFrame:
-    """Call rows, each source row once."""
-    return distinct_call_rows(calls)
+    With ``columns`` only those columns (and the key) are kept.
+    """
+    return _distinct_rows(calls, CALL_ROW_KEY, columns)
+
+
+def clean_queue(queue: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Queue rows with an account, each source row once, empty associate as null."""
+    rows = distinct_queue_rows(drop_null_accounts(queue), columns)
+    if "associate" in rows.columns:
+        rows = rows.withColumn("associate", empty_as_null("associate"))
+    return rows
 
 
-def matchable_calls(calls: DataFrame) -> DataFrame:
+def matchable_calls(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Calls whose account can meet a queue row: non-empty account, each source row once.
 
     Queue rows never carry an empty account, so blank calls match nothing;
     filtering them before the shuffle keeps them off a single hot key.
     """
-    return distinct_call_rows(calls.where(non_empty("account_id")))
+    return distinct_call_rows(calls.where(non_empty("account_id")), columns)
 
 
 def roster(queue: DataFrame) -> DataFrame:
@@ -72,6 +82,3 @@ def roster(queue: DataFrame) -> DataFrame:
     )
 
 
-def queue_row_count(queue: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the cleaned queue per key, each source row counted once."""
-    return clean_queue(queue).groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))

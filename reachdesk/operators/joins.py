@@ -35,7 +35,8 @@ FLAG_COLUMNS = ["is_gc", "is_cr", "is_hd"]
 
 
 def _queue_side(queue: DataFrame) -> DataFrame:
-    return clean_queue(queue).select(
+    needed = ["batch_date", "account_id", "days_delinquent", "snapshot_date", "associate"]
+    return clean_queue(queue, needed).select(
         "batch_date",
         F.col("source_file").alias("queue_file"),
         F.col("sheet").alias("queue_sheet"),
@@ -46,7 +47,8 @@ def _queue_side(queue: DataFrame) -> DataFrame:
 
 
 def _call_side(calls: DataFrame) -> DataFrame:
-    return classify_calls(distinct_call_rows(calls)).select(
+    needed = ["batch_date", "account_id", "agent", "action_code", "result_code"]
+    return classify_calls(distinct_call_rows(calls, needed)).select(
         "batch_date",
         F.col("source_file").alias("call_file"),
         F.col("row_pos").alias("call_row_pos"),

@@ -49,13 +49,14 @@ class PropensityModel:
 
 def account_days(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """One row per queued (business day, account) with features and outcome."""
-    queued = clean_queue(queue).groupBy("batch_date", "account_id").agg(
+    queued = clean_queue(queue, ["batch_date", "account_id", "sheet", "days_delinquent", "balance_due"])
+    queued = queued.groupBy("batch_date", "account_id").agg(
         F.min("sheet").alias("bucket"),
         F.max("days_delinquent").alias("days_delinquent"),
         F.max("balance_due").alias("balance_due"),
     )
     daily_calls = (
-        matchable_calls(calls)
+        matchable_calls(calls, ["batch_date", "account_id", "result_code"])
         .groupBy("batch_date", "account_id")
         .agg(
             F.count(F.lit(1)).alias("calls_today"),

@@ -64,6 +64,8 @@ _KEY_SOURCES = {
 }
 
 MATCH_KEYS = ["batch_date", "account_id"]
+# Call columns the reports read.
+CALL_FIELDS = ["batch_date", "account_id", "agent", "action_code", "result_code"]
 
 
 @dataclass(frozen=True)
@@ -154,7 +156,7 @@ def _needed_filters(measures: list[Measure]) -> list[tuple[str | None, bool, str
 
 def call_counts(calls: DataFrame, keys: list[str], filters) -> DataFrame:
     """Conditional call counts per key, one column per call filter."""
-    classified = call_classes(matchable_calls(calls))
+    classified = call_classes(matchable_calls(calls, CALL_FIELDS))
     return classified.groupBy(*keys).agg(
         *[F.count_if(_filter_condition(f)).alias(_filter_name(f)) for f in filters]
     )
@@ -181,7 +183,7 @@ def summarize(
     queue_keys = [_KEY_SOURCES[k] for k in report_keys if k != "Agent"]
     grain = list(dict.fromkeys(queue_keys + ["account_id"]))
 
-    cleaned = clean_queue(queue)
+    cleaned = clean_queue(queue, grain)
     for key in queue_keys:
         cleaned = cleaned.where(F.col(key).isNotNull())
     queue_grain = cleaned.groupBy(*grain).agg(F.count(F.lit(1)).alias("m"))

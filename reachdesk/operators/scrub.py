@@ -74,23 +74,23 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None)
     )
 
 
-def sequence_queue_rows(queue: DataFrame) -> DataFrame:
+def sequence_queue_rows(queue: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Queue rows taking part in the numbering: with an account, each source row once."""
-    return distinct_queue_rows(drop_null_accounts(queue))
+    return distinct_queue_rows(drop_null_accounts(queue), columns)
 
 
-def sequence_call_rows(calls: DataFrame) -> DataFrame:
+def sequence_call_rows(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Call rows taking part in the numbering: each source row once."""
-    return distinct_call_rows(calls)
+    return distinct_call_rows(calls, columns)
 
 
 def row_sequence(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Queue rows then call rows with their global position and identifiers."""
-    q = sequence_queue_rows(queue).select(
+    q = sequence_queue_rows(queue, ["batch_date", "sheet_idx", "account_id", "associate"]).select(
         F.lit(0).alias("part"), "batch_date", "source_file", "sheet_idx", "row_pos", "sheet",
         "account_id", F.col("associate").alias("staff"),
     )
-    c = sequence_call_rows(calls).select(
+    c = sequence_call_rows(calls, ["batch_date", "account_id", "agent"]).select(
         F.lit(1).alias("part"), "batch_date", "source_file", F.lit(0).alias("sheet_idx"), "row_pos",
         F.lit("").alias("sheet"), "account_id", F.col("agent").alias("staff"),
     )

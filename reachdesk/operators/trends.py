@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachdesk.functions import calls as C
-from reachdesk.operators.cleaning import clean_queue, matchable_calls
+from reachdesk.functions.text import non_empty
+from reachdesk.operators.cleaning import clean_queue, drop_null_accounts
 
 EXITED = "exited"
 ENTERED = "entered"
@@ -20,9 +21,9 @@ ENTERED = "entered"
 def bucket_trend(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Reach and promise rates per bucket and business day, with the change in
     reach rate from the bucket's previous business day."""
-    accounts = clean_queue(queue).select("batch_date", "sheet", "account_id").distinct()
+    accounts = drop_null_accounts(queue).select("batch_date", "sheet", "account_id").distinct()
     reached = (
-        matchable_calls(calls)
+        calls.where(non_empty("account_id"))
         .groupBy("batch_date", "account_id")
         .agg(F.max(C.is_promise("result_code").cast("int")).alias("promised"))
     )
@@ -66,7 +67,7 @@ def bucket_roll_rates(queue: DataFrame) -> DataFrame:
     has on the next day, under (b, 'exited') when it has none, and accounts
     new on the next day count under ('entered', c).
     """
-    holdings = clean_queue(queue).select("batch_date", "account_id", "sheet").distinct()
+    holdings = drop_null_accounts(queue).select("batch_date", "account_id", "sheet").distinct()
     steps = next_business_day(queue).where(F.col("next_date").isNotNull())
     before = holdings.join(steps, "batch_date").select(
         F.col("batch_date").alias("from_date"),
@@ -95,7 +96,8 @@ def bucket_roll_rates(queue: DataFrame) -> DataFrame:
 def days_delinquent_profile(queue: DataFrame) -> DataFrame:
     """Queue size and spread of days delinquent per business day and bucket."""
     days = F.col("days_delinquent")
-    return clean_queue(queue).groupBy("batch_date", F.col("sheet").alias("bucket")).agg(
+    rows = clean_queue(queue, ["batch_date", "sheet", "account_id", "days_delinquent"])
+    return rows.groupBy("batch_date", F.col("sheet").alias("bucket")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("account_id").alias("accounts"),
         F.count_if(days.isNull()).alias("null_days"),
