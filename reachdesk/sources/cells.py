@@ -133,10 +133,17 @@ def _first_column_per_header(headers: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _pivot_fields(cells: DataFrame, fields: dict[str, str], keys: list[str]) -> DataFrame:
-    """One row per key with one column per field, from cells tagged with their header."""
-    return cells.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("header") == F.lit(h), F.col("value"))).alias(f) for f, h in fields.items()]
-    )
+    """One row per key with one column per field, from cells tagged with their header.
+
+    The tagged cells of a row are gathered into a header -> value map (a
+    hash-based object aggregation; each header names one column, so keys
+    are unique) and the fields are looked up in it.  Rows whose cells all
+    lie in other columns get null fields.
+    """
+    wanted = F.col("header").isin(list(fields.values()))
+    entry = F.when(wanted, F.struct(F.col("header").alias("key"), F.col("value").alias("value")))
+    rows = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_fields"))
+    return rows.select(*keys, *[F.col("_fields")[h].alias(f) for f, h in fields.items()])
 
 
 # Call-log workbooks --------------------------------------------------------
