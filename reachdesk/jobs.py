@@ -22,7 +22,7 @@ from reachdesk.operators import (
     scrub,
     trends,
 )
-from reachdesk.plans import daily, incremental, ingest, merge
+from reachdesk.plans import daily, incremental, ingest, merge, scrubbing
 from reachdesk.sources import cells, sinks
 from reachdesk.sources.tables import (
     CALL_COLUMNS,
@@ -275,7 +275,12 @@ def scrub_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole jobs ----------------------------------------------------------------
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.daily_reports(*_queue_calls(spark, data_dir))
+    """The three reports in long form; input columns are checked first and the
+    day's duplicate accounts and roster problems are logged."""
+    queue, calls = _queue_calls(spark, data_dir)
+    daily.check_columns(queue, calls)
+    daily.log_findings(queue, calls)
+    return daily.daily_reports(queue, calls)
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,10 +297,9 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_scrubbed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both scrubbed tables, read them back and tag them by source."""
-    queue, calls = scrub.scrub_tables(*_queue_calls(spark, data_dir))
     folder = sinks.scratch_folder(spark, "scrubbed")
-    sinks.write_scrubbed(queue, calls, folder)
-    return scrub.combine_scrubbed(*sinks.read_scrubbed(spark, folder))
+    scrubbing.run_scrub_dataset(*_queue_calls(spark, data_dir), folder)
+    return scrubbing.read_scrub_dataset(spark, folder)
 
 
 def scrubbed_associate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,17 +356,34 @@ def incremental_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Landing-folder ingestion ---------------------------------------------------
 
+def _ingest_twice(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Run the load job, then run it again as a restart would (it must skip
+    every workbook already decided); return the table folder."""
+    files, cells_df = load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir)
+    folder = sinks.scratch_folder(spark, f"ingest-{kind}")
+    ingest.run_ingest(spark, files, cells_df, folder, kind)
+    ingest.run_ingest(spark, files, cells_df, folder, kind)
+    return folder
+
+
 def ingest_call_log_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_call_log_workbooks(load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir))
+    folder = _ingest_twice(spark, data_dir, "calls")
+    return spark.read.parquet(f"{folder}/rows").select(*ingest.CALL_INGEST_COLUMNS)
 
 
 def ingest_queue_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_queue_workbooks(load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir))
+    folder = _ingest_twice(spark, data_dir, "queues")
+    return spark.read.parquet(f"{folder}/rows").select(*ingest.QUEUE_INGEST_COLUMNS)
 
 
 def workbook_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    built = ingest.workbook_daily_reports(load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir))
-    return built["bucket"]
+    """Ingest both kinds of workbook, write the three reports and the findings,
+    and read the bucket report back."""
+    folder = sinks.scratch_folder(spark, "workbook-reports")
+    written = ingest.run_workbook_daily_reports(
+        spark, load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir), folder
+    )
+    return spark.read.parquet(written["bucket"]).select(*reports.BUCKET_KEYS, *reports.BUCKET_MEASURES)
 
 
 # Propensity ----------------------------------------------------------------

@@ -108,7 +108,35 @@ def _workbook_reports_sql() -> str:
     )
 
 
+def _quality_findings_sql() -> str:
+    def part(finding, severity, path, sheet, day, subject, source, where="TRUE"):
+        return (
+            f"SELECT '{finding}' AS finding, '{severity}' AS severity, {path} AS path, {sheet} AS sheet, "
+            f"{day} AS batch_date, {subject} AS subject FROM (\n{source}\n) AS f WHERE {where}"
+        )
+
+    null_s, null_d = "CAST(NULL AS VARCHAR)", "CAST(NULL AS DATE)"
+    parts = [
+        part("missing_column", "error", "path", "sheet", null_d, "missing_column", operator_sql("missing_columns")),
+        part("bad_date", "error", "path", "sheet", null_d, "value",
+             load_sql("reachdesk.sources", "parse_snapshot_date"), "NOT valid"),
+        part("refused_format", "error", "path", null_s, null_d, "extension",
+             load_sql("reachdesk.sources", "select_workbooks"), "extension IN ('xls', 'xlsb')"),
+        part("unknown_sheet", "warning", "path", "sheet", null_d, null_s, operator_sql("unknown_sheets")),
+        part("empty_sheet", "warning", "path", "sheet", null_d, null_s, operator_sql("empty_sheets")),
+        part("duplicate_account", "warning", null_s, null_s, "batch_date", "account_id",
+             operator_sql("duplicate_accounts")),
+        part("no_roster_overlap", "error", null_s, null_s, "batch_date", null_s,
+             operator_sql("roster_overlap"), "NOT overlap"),
+    ]
+    return "-- All findings of a run in one table.\n" + "\nUNION\n".join(parts)
+
+
 _COMPOSED = {
+    "quality_findings": _quality_findings_sql,
+    "order_report": lambda: "-- The bucket report in key order.\nSELECT * FROM (\n"
+    + operator_sql("bucket_summary")
+    + "\n) AS report ORDER BY Batch_Date, Bucket, Date",
     "ingest_call_log_workbooks": _ingest_calls_sql,
     "ingest_queue_workbooks": _ingest_queues_sql,
     "workbook_daily_reports": _workbook_reports_sql,
