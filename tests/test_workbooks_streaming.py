@@ -55,9 +55,7 @@ def test_decoder_reads_cells_and_markers(spark, scratch_dir):
     with open(f"{scratch_dir}/desk/queues_20260401.xls", "wb") as handle:
         handle.write(b"binary")
     cells = workbooks.relative_paths(workbooks.scan_workbooks(spark, scratch_dir), scratch_dir)
-    got = sorted(
-        (r.sheet, r.sheet_idx, r.row_idx, r.col_idx, r.value) for r in cells.collect()
-    , key=str)
+    got = sorted(((r.sheet, r.sheet_idx, r.row_idx, r.col_idx, r.value) for r in cells.collect()), key=str)
     assert got == sorted([
         ("Mid In", 0, None, None, None),
         ("Mid In", 0, 0, 0, "Acct Number"),
@@ -76,7 +74,7 @@ def _land(folder, frames):
     os.makedirs(folder, exist_ok=True)
     for i, pdf in enumerate(frames):
         path = f"{folder}/export-{i:04d}.parquet"
-        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), path)
+        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), path, coerce_timestamps="us")
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
@@ -95,7 +93,7 @@ def test_stream_drops_repeats_across_batches_and_restarts(spark, scratch_dir):
         if frames:
             for i, pdf in enumerate(frames, start=1):
                 path = f"{landing}/export-{i:04d}.parquet"
-                pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), path)
+                pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), path, coerce_timestamps="us")
                 os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         stream = S.read_call_exports(spark, landing, 1)
         S.start_call_ingest(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
