@@ -64,6 +64,9 @@ _KEY_SOURCES = {
 }
 
 MATCH_KEYS = ["batch_date", "account_id"]
+# Queue columns the reports read.  All reports de-duplicate the same
+# projection, so a job building several reports shares one exchange.
+QUEUE_FIELDS = ["batch_date", "sheet", "snapshot_date", "associate", "account_id"]
 # Call columns the reports read.
 CALL_FIELDS = ["batch_date", "account_id", "agent", "action_code", "result_code"]
 
@@ -183,7 +186,7 @@ def summarize(
     queue_keys = [_KEY_SOURCES[k] for k in report_keys if k != "Agent"]
     grain = list(dict.fromkeys(queue_keys + ["account_id"]))
 
-    cleaned = clean_queue(queue, grain)
+    cleaned = clean_queue(queue, QUEUE_FIELDS)
     for key in queue_keys:
         cleaned = cleaned.where(F.col(key).isNotNull())
     queue_grain = cleaned.groupBy(*grain).agg(F.count(F.lit(1)).alias("m"))
