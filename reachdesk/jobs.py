@@ -26,7 +26,9 @@ from reachdesk.plans import daily, incremental, ingest, merge, scrubbing
 from reachdesk.sources import cells, sinks
 from reachdesk.sources.tables import (
     CALL_COLUMNS,
+    CALL_SCHEMA,
     QUEUE_COLUMNS,
+    QUEUE_SCHEMA,
     load_call_log,
     load_landing_files,
     load_queue_snapshot,
@@ -367,13 +369,11 @@ def _ingest_twice(spark: SparkSession, data_dir: str, kind: str) -> str:
 
 
 def ingest_call_log_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _ingest_twice(spark, data_dir, "calls")
-    return spark.read.parquet(f"{folder}/rows").select(*ingest.CALL_INGEST_COLUMNS)
+    return ingest.read_loaded_rows(spark, _ingest_twice(spark, data_dir, "calls"), "calls")
 
 
 def ingest_queue_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _ingest_twice(spark, data_dir, "queues")
-    return spark.read.parquet(f"{folder}/rows").select(*ingest.QUEUE_INGEST_COLUMNS)
+    return ingest.read_loaded_rows(spark, _ingest_twice(spark, data_dir, "queues"), "queues")
 
 
 def workbook_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +383,10 @@ def workbook_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     written = ingest.run_workbook_daily_reports(
         spark, load_landing_files(spark, data_dir), load_sheet_cells(spark, data_dir), folder
     )
+    if written["bucket"] is None:
+        return reports.bucket_summary(
+            spark.createDataFrame([], QUEUE_SCHEMA), spark.createDataFrame([], CALL_SCHEMA)
+        )
     return spark.read.parquet(written["bucket"]).select(*reports.BUCKET_KEYS, *reports.BUCKET_MEASURES)
 
 

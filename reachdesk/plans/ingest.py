@@ -17,6 +17,7 @@ or a restart after a stop skips workbooks that are already loaded.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ QUEUE_INGEST_COLUMNS = [
     "snapshot_date", "associate", "bucket",
 ]
 DECISION_COLUMNS = ["path", "decision", "reason"]
+CALL_INGEST_SCHEMA = (
+    "path string, row_idx bigint, batch_date date, account_id string, call_ts timestamp_ntz, "
+    "agent string, action_code string, result_code string"
+)
+QUEUE_INGEST_SCHEMA = (
+    "path string, sheet string, sheet_idx int, row_idx bigint, batch_date date, account_id string, "
+    "days_delinquent int, snapshot_date date, associate string, bucket string"
+)
 CONVERT_ADVICE = "binary workbook format; convert it to xlsx and land it again"
 
 
@@ -105,8 +114,11 @@ def queue_quarantine(files: DataFrame, cells: DataFrame) -> DataFrame:
     ).select("path", F.lit("quarantined").alias("decision"), "reason")
 
 
-def _accepted(rows: DataFrame) -> DataFrame:
-    return rows.select("path").distinct().select(
+def _accepted(files: DataFrame, cells: DataFrame, prefix: str, quarantine: DataFrame) -> DataFrame:
+    """Decoded, readable candidates that are not quarantined (possibly with no data rows)."""
+    readable = candidates(files, prefix).where(~F.col("extension").isin(W.BINARY_WORKBOOK_EXTENSIONS))
+    decoded = readable.join(cells.select("path").distinct(), "path", "left_semi")
+    return decoded.join(quarantine.select("path"), "path", "left_anti").select(
         "path", F.lit("loaded").alias("decision"), F.lit(None).cast("string").alias("reason")
     )
 
@@ -121,11 +133,13 @@ def run_ingest(
     """Load the new workbooks of one kind ('calls' or 'queues') into ``table_dir``.
 
     Workbooks with a recorded decision are skipped.  Accepted rows are
-    appended to ``{table_dir}/rows`` (partitioned by business day) and every
-    decision to ``{table_dir}/decisions``; returns this run's decisions.
+    written below ``{table_dir}/rows`` (by run, then business day) and every
+    decision, tagged with this run's id, appended to ``{table_dir}/decisions``;
+    recording the decisions commits the run.  Returns this run's decisions.
     """
     prefix = W.CALL_LOG_FILE_PREFIX if kind == "calls" else W.QUEUE_FILE_PREFIX
     rows_path, decisions_path = f"{table_dir.rstrip('/')}/rows", f"{table_dir.rstrip('/')}/decisions"
+    run_id = uuid.uuid4().hex
     if merge.table_exists(spark, decisions_path):
         seen = spark.read.parquet(decisions_path).select("path").distinct()
         files = files.join(seen, "path", "left_anti")
@@ -134,12 +148,35 @@ def run_ingest(
         rows, quarantine = ingest_call_log_workbooks(files, cells), call_log_quarantine(files, cells)
     else:
         rows, quarantine = ingest_queue_workbooks(files, cells), queue_quarantine(files, cells)
-    decisions = refusals(files, cells, prefix).unionByName(quarantine).unionByName(_accepted(rows))
-    rows.write.mode("append").partitionBy("batch_date").parquet(rows_path)
-    decisions.write.mode("append").parquet(decisions_path)
-    for row in decisions.where(F.col("decision") != "loaded").orderBy("path").collect():
+    decisions = (
+        refusals(files, cells, prefix)
+        .unionByName(quarantine)
+        .unionByName(_accepted(files, cells, prefix, quarantine))
+        .withColumn("run_id", F.lit(run_id))
+    )
+    # Rows land in this run's own folder and only count once the run's
+    # decisions are recorded, so a run that stops half-way leaves nothing
+    # behind that a rerun could load twice.
+    decisions.write.mode("overwrite").parquet(f"{decisions_path}/_pending/{run_id}")
+    rows.write.mode("overwrite").partitionBy("batch_date").parquet(f"{rows_path}/run_id={run_id}")
+    spark.read.parquet(f"{decisions_path}/_pending/{run_id}").write.mode("append").parquet(decisions_path)
+    this_run = spark.read.parquet(decisions_path).where(F.col("run_id") == run_id).select(*DECISION_COLUMNS)
+    for row in this_run.where(F.col("decision") != "loaded").orderBy("path").collect():
         log.error("%s %s: %s", row.decision, row.path, row.reason)
-    return spark.read.parquet(decisions_path).join(decisions.select("path"), "path", "left_semi")
+    return this_run
+
+
+def read_loaded_rows(spark: SparkSession, table_dir: str, kind: str) -> DataFrame:
+    """Rows loaded so far by ``run_ingest`` (an empty table when every workbook was
+    refused or quarantined), in their column order."""
+    columns, schema = (
+        (CALL_INGEST_COLUMNS, CALL_INGEST_SCHEMA) if kind == "calls" else (QUEUE_INGEST_COLUMNS, QUEUE_INGEST_SCHEMA)
+    )
+    path, decisions = f"{table_dir.rstrip('/')}/rows", f"{table_dir.rstrip('/')}/decisions"
+    if merge.table_exists(spark, path) and merge.table_exists(spark, decisions):
+        committed = spark.read.parquet(decisions).select("run_id").distinct()
+        return spark.read.parquet(path).join(committed, "run_id", "left_semi").select(*columns)
+    return spark.createDataFrame([], schema)
 
 
 def as_queue_table(rows: DataFrame) -> DataFrame:
@@ -179,8 +216,8 @@ def run_workbook_daily_reports(
     base = output_dir.rstrip("/")
     run_ingest(spark, files, cells, f"{base}/ingest/calls", "calls")
     run_ingest(spark, files, cells, f"{base}/ingest/queues", "queues")
-    queue = as_queue_table(spark.read.parquet(f"{base}/ingest/queues/rows"))
-    calls = as_call_table(spark.read.parquet(f"{base}/ingest/calls/rows"))
+    queue = as_queue_table(read_loaded_rows(spark, f"{base}/ingest/queues", "queues"))
+    calls = as_call_table(read_loaded_rows(spark, f"{base}/ingest/calls", "calls"))
     written: dict[str, str | None] = {}
     built = {
         "bucket": reports.bucket_summary(queue, calls),

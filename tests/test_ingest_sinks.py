@@ -54,12 +54,13 @@ def test_ingest_rerun_skips_loaded_workbooks(spark, data_root, scratch_dir):
     d = os.path.join(data_root, "sf0.001")
     files, cells = load_landing_files(spark, d), load_sheet_cells(spark, d)
     first = ingest.run_ingest(spark, files, cells, scratch_dir, "queues")
-    loaded = spark.read.parquet(f"{scratch_dir}/rows").count()
+    loaded = ingest.read_loaded_rows(spark, scratch_dir, "queues").count()
     assert loaded == ingest.ingest_queue_workbooks(files, cells).count()
     assert first.where(F.col("decision") == "refused").count() > 0
+    assert first.where(F.col("decision") == "loaded").count() > 0
     second = ingest.run_ingest(spark, files, cells, scratch_dir, "queues")
     assert second.count() == 0
-    assert spark.read.parquet(f"{scratch_dir}/rows").count() == loaded
+    assert ingest.read_loaded_rows(spark, scratch_dir, "queues").count() == loaded
 
 
 def test_report_csv_round_trip_keeps_spaces(spark, scratch_dir):
