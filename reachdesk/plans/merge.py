@@ -1,13 +1,15 @@
 """Upserts of landed exports into clean tables keyed by source row.
 
-The clean tables are Parquet folders partitioned by business day.  A merge
-only rewrites the days the arriving rows touch:
+The clean tables are Parquet folders partitioned by business day and source
+file.  Every source key contains the file, so a merge only rewrites the
+partitions of the files that arrive; a resent export never touches the rows
+of other exports, however large a business day grows:
 
 1. the arriving rows are reduced to one row per source key;
-2. the touched days of the table are read (partition pruning) and rows whose
-   key arrives again are replaced by the arriving copy;
-3. the new content of those days is staged in a fresh folder and then
-   written over the table's day partitions (dynamic partition overwrite).
+2. the arriving files' partitions are read (partition pruning) and rows
+   whose key arrives again are replaced by the arriving copy;
+3. the new content of those partitions is staged in a fresh folder and then
+   written over them (dynamic partition overwrite).
 
 Staging avoids reading and overwriting the same files in one job.  A merge
 is idempotent: running it again with the same rows leaves the table as it
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from reachdesk.operators.cleaning import CALL_ROW_KEY, QUEUE_ROW_KEY
 
 PARTITION_COLUMN = "batch_date"
+PARTITION_COLUMNS = ["batch_date", "source_file"]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -52,26 +55,33 @@ def merge_into(
     keys: list[str],
     staging_root: str,
 ) -> list:
-    """Upsert ``arriving`` into the day-partitioned table at ``table_path``.
+    """Upsert ``arriving`` into the table at ``table_path``.
 
     The table keeps ``arriving``'s columns.  Returns the business days that
-    were rewritten (one value per day, collected to plan the rewrite).
+    were touched.  Only the (day, file) pairs of the arrival are collected to
+    plan the rewrite: one row per arriving export.
     """
     columns = arriving.columns
-    days = [r[0] for r in arriving.select(PARTITION_COLUMN).distinct().collect()]
-    if not days:
+    touched = arriving.select(*PARTITION_COLUMNS).distinct().collect()
+    if not touched:
         return []
+    days = sorted({r[0] for r in touched})
+    files = sorted({r[1] for r in touched})
     existing = None
     if table_exists(spark, table_path):
-        existing = read_table(spark, table_path, columns).where(F.col(PARTITION_COLUMN).isin(days))
+        existing = (
+            read_table(spark, table_path, columns)
+            .where(F.col(PARTITION_COLUMN).isin(days) & F.col("source_file").isin(files))
+            .join(arriving.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_semi")
+        )
     merged = merge_rows(existing, arriving, keys)
     stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(stage)
+    merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage)
     staged = read_table(spark, stage, columns)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
     )
     return days
