@@ -136,3 +136,32 @@ def test_propensity_learns_a_real_signal(spark):
     assert model.holdout_auc is not None and model.holdout_auc > 0.8
     means = {r.bucket: r.p for r in model.scored.groupBy("bucket").agg(F.avg("propensity").alias("p")).collect()}
     assert means["Hot"] > 0.6 > 0.2 > means["Cold"]
+
+
+def test_date_serials_follow_the_cell_style(spark, scratch_dir):
+    """A made-up sheet with one date-formatted serial, one plain number and one custom date format."""
+    from reachdesk.functions.cells import parse_cell_date
+
+    path = f"{scratch_dir}/d/queues_20260421.xlsx"
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    styles = (
+        f'<styleSheet {_NS}><numFmts count="1"><numFmt numFmtId="164" formatCode="mm/dd/yy;@"/></numFmts>'
+        '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs></styleSheet>'
+    )
+    sheet = (
+        f"<worksheet {_NS}><sheetData>"
+        '<row r="1"><c r="A1" s="1"><v>46133</v></c><c r="B1"><v>46133</v></c>'
+        '<c r="C1" s="2"><v>46133.5</v></c></row></sheetData></worksheet>'
+    )
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {_NS} xmlns:r="{rel}"><sheets><sheet name="GC-P30" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Type="x" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/styles.xml", styles)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    cells = workbooks.scan_workbooks(spark, f"{scratch_dir}/d").where("row_idx IS NOT NULL")
+    values = {r.col_idx: r.value for r in cells.collect()}
+    day = (dt.datetime(1899, 12, 30) + dt.timedelta(days=46133)).strftime("%Y-%m-%d")
+    assert values == {0: f"{day} 00:00:00", 1: "46133", 2: f"{day} 12:00:00"}
+    parsed = cells.select(parse_cell_date("value").alias("d")).where("d IS NOT NULL").collect()
+    assert {r.d.isoformat() for r in parsed} == {day}
