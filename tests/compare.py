@@ -30,8 +30,11 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     rows = cur.fetchall()
