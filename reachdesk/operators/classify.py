@@ -8,7 +8,6 @@ rule each, which is how the rules are checked one by one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reachdesk.functions import calls as C
 from reachdesk.operators.cleaning import fill_blank_text
@@ -67,11 +66,3 @@ def call_classes(calls: DataFrame) -> DataFrame:
             "team": C.agent_team("agent"),
         }
     )
-
-
-def team_from_flags() -> F.Column:
-    return (
-        F.when(F.col("is_gc"), F.lit("GC"))
-        .when(F.col("is_cr"), F.lit("CR"))
-        .otherwise(F.lit(C.DEFAULT_TEAM))
-    )

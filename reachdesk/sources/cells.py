@@ -55,7 +55,6 @@ QUEUE_ROW_COLUMNS = [
     "path", "sheet", "sheet_idx", "row_idx", "account_id", "days_delinquent",
     "snapshot_date", "associate", "bucket",
 ]
-CALL_ROW_COLUMNS = ["path", "row_idx", "account_id", "call_ts", "agent", "action_code", "result_code"]
 
 
 # File selection ------------------------------------------------------------

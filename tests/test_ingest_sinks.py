@@ -94,3 +94,25 @@ def test_missing_input_column_stops_the_job(spark):
     queue = queue_frame(spark).drop("associate")
     with pytest.raises(daily.MissingColumnsError):
         daily.daily_reports(queue, calls_frame(spark))
+
+
+def test_daily_job_writes_tables_by_day_and_reruns_a_day(spark, scratch_dir):
+    import datetime as dt2
+
+    other_day = DAY + dt2.timedelta(days=1)
+    queue = queue_frame(spark).unionByName(queue_frame(spark, day=other_day, source_file="queues2.xlsx"))
+    calls = calls_frame(spark).unionByName(calls_frame(spark, day=other_day, source_file="contacts2.xlsx"))
+    written = daily.run_daily_reports(queue, calls, scratch_dir)
+    assert set(written) == {"bucket", "associate", "agent"}
+    bucket = daily.read_daily_report(spark, written["bucket"], "bucket")
+    assert bucket.columns == reports.BUCKET_KEYS + reports.BUCKET_MEASURES
+    assert sorted(bucket.collect()) == sorted(reports.bucket_summary(queue, calls).collect())
+    # Rerun one day with its calls removed: only that day's rows change.
+    daily.run_daily_reports(
+        queue.where(F.col("batch_date") == other_day), calls.where(F.lit(False)), scratch_dir
+    )
+    rows = daily.read_daily_report(spark, written["bucket"], "bucket").collect()
+    first_day = [r for r in rows if r.Batch_Date == DAY]
+    second_day = [r for r in rows if r.Batch_Date == other_day]
+    assert sorted(first_day) == sorted(r for r in reports.bucket_summary(queue, calls).collect() if r.Batch_Date == DAY)
+    assert second_day and all(r.Total_RPC == 0 for r in second_day)
