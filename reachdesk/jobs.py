@@ -395,3 +395,8 @@ def workbook_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def promise_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propensity per queued account and day from a model trained on earlier days."""
     return propensity.promise_propensity(*_queue_calls(spark, data_dir)).scored
+
+
+def weekly_bucket_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct accounts queued, reached and promised per week and bucket."""
+    return approx.weekly_bucket_reach(*_queue_calls(spark, data_dir))

@@ -92,3 +92,29 @@ def approx_agent_heavy_hitters(calls: DataFrame, min_share: float = HEAVY_HITTER
         .where(F.col("share") >= min_share)
         .select("batch_date", "agent", "approx_calls", "share")
     )
+
+
+def weekly_bucket_reach(queue: DataFrame, calls: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Distinct queued, reached and promised accounts per week and bucket.
+
+    The daily sketches are unioned (``hll_union_agg``), so an account queued
+    on several days of a week counts once, and no row data is read again
+    beyond the daily sketches.  week_start is the Monday of the week.
+    """
+    daily = daily_sketches(queue, calls, lg_config_k).withColumn(
+        "week_start", F.to_date(F.date_trunc("week", F.col("Batch_Date")))
+    )
+    weekly = daily.groupBy("week_start", "Bucket").agg(
+        F.hll_union_agg("queued_sketch").alias("queued"),
+        F.hll_union_agg("reached_sketch").alias("reached"),
+        F.hll_union_agg("promised_sketch").alias("promised"),
+        F.count_distinct("Batch_Date").alias("days"),
+    )
+    accounts = F.hll_sketch_estimate("queued")
+    return weekly.select(
+        "week_start", F.col("Bucket").alias("bucket"), "days",
+        accounts.alias("approx_accounts"),
+        F.hll_sketch_estimate("reached").alias("approx_reached"),
+        F.hll_sketch_estimate("promised").alias("approx_promised"),
+        F.try_divide(F.hll_sketch_estimate("reached").cast("double"), accounts.cast("double")).alias("reach_rate"),
+    )

@@ -67,3 +67,31 @@ def test_heavy_hitters_bounds(tables):
             assert key not in got
     for key, r in got.items():
         assert abs(r.approx_calls - counts[key]) <= 0.005 * totals[key[0]]
+
+
+def test_weekly_reach_within_five_percent(tables):
+    from pyspark.sql import functions as F
+
+    from reachdesk.functions.text import non_empty
+
+    queue, calls = tables
+    got = {(r.week_start, r.bucket): r for r in approx.weekly_bucket_reach(queue, calls).collect()}
+    week = F.to_date(F.date_trunc("week", "batch_date")).alias("week_start")
+    queued = queue.where(non_empty("account_id") & F.col("snapshot_date").isNotNull()).select(
+        week, F.col("sheet").alias("bucket"), "batch_date", "account_id"
+    )
+    reached = calls.where(non_empty("account_id")).select("batch_date", "account_id").distinct().withColumn("hit", F.lit(1))
+    exact = (
+        queued.join(reached, ["batch_date", "account_id"], "left")
+        .groupBy("week_start", "bucket")
+        .agg(
+            F.count_distinct("account_id").alias("accounts"),
+            F.count_distinct(F.when(F.col("hit") == 1, F.col("account_id"))).alias("reached"),
+        )
+        .collect()
+    )
+    assert len(exact) == len(got)
+    for e in exact:
+        r = got[(e.week_start, e.bucket)]
+        assert abs(r.approx_accounts - e.accounts) <= 0.05 * e.accounts
+        assert abs(r.approx_reached - e.reached) <= 0.05 * max(e.reached, 1)
