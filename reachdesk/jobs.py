@@ -400,3 +400,8 @@ def promise_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_bucket_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct accounts queued, reached and promised per week and bucket."""
     return approx.weekly_bucket_reach(*_queue_calls(spark, data_dir))
+
+
+def agent_promise_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promise rate per day and calling agent, next to the agent's team rate."""
+    return activity.agent_promise_rate(*_queue_calls(spark, data_dir))

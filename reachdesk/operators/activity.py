@@ -12,7 +12,7 @@ hot key's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachdesk.functions import calls as C
@@ -139,3 +139,31 @@ def roster_name_mismatches(queue: DataFrame, calls: DataFrame) -> DataFrame:
     return per_agent.join(roster_keys, ["batch_date", "name_key"]).select(
         "batch_date", "agent", "associate", "calls"
     )
+
+
+def agent_promise_rate(queue: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per business day and calling agent: queued accounts reached, how many of them
+    promised to pay, the agent's promise rate and the rate of the agent's team.
+
+    Calls are reduced to one row per (day, agent, account) before anything
+    else, so an agent's busy accounts are combined map-side; the team rate is
+    a window over agent rows only (one row per agent and day).
+    """
+    matched = distinct_call_rows(calls, ["batch_date", "account_id", "agent", "result_code"]).join(
+        queue_keys(queue), ["batch_date", "account_id"], "left_semi"
+    )
+    per_account = (
+        matched.withColumn("agent", blank_if_null("agent"))
+        .groupBy("batch_date", "agent", "account_id")
+        .agg(F.max(C.is_promise("result_code")).alias("promised"))
+    )
+    per_agent = per_account.groupBy("batch_date", "agent").agg(
+        F.count(F.lit(1)).alias("reached"),
+        F.count_if(F.col("promised")).alias("promised"),
+    ).withColumn("team", C.agent_team("agent"))
+    team = Window.partitionBy("batch_date", "team")
+    return per_agent.select(
+        "batch_date", "agent", "team", "reached", "promised",
+        (F.col("promised") / F.col("reached")).alias("promise_rate"),
+        (F.sum("promised").over(team) / F.sum("reached").over(team)).alias("team_promise_rate"),
+    )
