@@ -2,7 +2,7 @@
 
 Every word has a log-odds of toxic over clean text.  Its Dirichlet prior is
 centred on the word's beginning, so inflected forms of a known word count,
-and words never seen say nothing.  With a small charge per word, a linear scan
+and words never seen say nothing.  With a charge per word, a linear scan
 finds all maximal segments of a text: the passages whose sum cannot be
 raised by moving either end.
 
@@ -31,8 +31,9 @@ WORD_BITS = 18
 #: First bytes of a word that stand for its inflected forms.
 BEGINNING = 5
 #: Weight of the priors, in occurrences: a word's beginning, and all text.
-BEGINNING_PRIOR, TEXT_PRIOR = 4.0, 20.0
-WORD_CHARGE = 0.5
+BEGINNING_PRIOR, TEXT_PRIOR = 10.0, 100.0
+#: Log-odds that a word needs to raise a segment.
+WORD_CHARGE = 2.5
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -101,7 +102,7 @@ class ToxicityModel:
             weight = n * np.exp(-decay * (best - best.min()))
             return 1 / decay - best.mean() + (best * weight).sum() / weight.sum()
 
-        low, high = 0.05, 5.0
+        low, high = 0.05, 20.0
         for _ in range(60):
             middle = (low + high) / 2
             low, high = (middle, high) if excess(middle) > 0 else (low, middle)
