@@ -19,7 +19,8 @@ def components(links: DataFrame) -> DataFrame:
     both = saved(
         links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links"
     )
-    labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")), "labels")
+    nearest = F.least(F.min("b"), F.col("node")).alias("component")
+    labels = saved(both.groupBy(F.col("a").alias("node")).agg(nearest), "labels")
     while True:
         near = (
             both.join(labels, both["b"] == labels["node"])

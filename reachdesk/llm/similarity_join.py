@@ -100,19 +100,21 @@ def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 here, first = first + own, first + len(offsets) - 1
                 if not len(own):
                     continue
-                sets = [
-                    hashlib.blake2b(np.unique(grams[begins[i] : begins[i + 1]]), digest_size=16).digest()
-                    for i in own
-                ]
+                sets = []
+                for i in own:
+                    distinct = np.unique(grams[begins[i] : begins[i + 1]])
+                    digest = hashlib.blake2b(distinct, digest_size=16).digest()
+                    sets.append((digest, len(distinct)))
                 hashes = band_hashes(grams, begins[own], bands, rows)
                 ends = np.arange(0, hashes.size + 1, bands, dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.ravel()))
-                columns = [ids.take(pa.array(here)), pa.array(sets, pa.binary()), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "grams", "bands"])
+                columns = [ids.take(pa.array(here)), pa.array([s for s, _ in sets], pa.binary())]
+                columns += [pa.array([n for _, n in sets], pa.int64()), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "grams", "size", "bands"])
 
     rows_in = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows_in.where("doc_id is not null").mapInArrow(
-        sign, "doc_id long, grams binary, bands array<long>"
+        sign, "doc_id long, grams binary, size long, bands array<long>"
     )
 
 
@@ -157,6 +159,40 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _open_pairs(
+    buckets: DataFrame, groups: DataFrame, turn: int | None, threshold: float
+) -> DataFrame:
+    """Pairs that share a bucket but no group yet, and whose sizes allow the threshold.
+
+    With a ``turn``, every bucket pairs its members with one leader, another
+    one in each turn; without it, with each other.
+    """
+    grouped = buckets.join(groups, "node", "left").select(
+        "bucket", "node", "size", F.coalesce("component", "node").alias("component")
+    )
+    order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    split = grouped.groupBy("bucket").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min_by("node", order).alias("leader"),
+    )
+    grouped = grouped.join(split.where("low != high").select("bucket", "leader"), "bucket")
+    others = grouped if turn is None else grouped.where("node = leader")
+    others = others.select(
+        "bucket",
+        F.col("node").alias("other"),
+        F.col("size").alias("other_size"),
+        F.col("component").alias("other_component"),
+    )
+    alike = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
+    return (
+        grouped.join(others, "bucket")
+        .where((F.col("component") != F.col("other_component")) & alike)
+        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        .distinct()
+    )
+
+
 def similarity_groups(
     docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL
 ) -> DataFrame:
@@ -170,45 +206,32 @@ def similarity_groups(
     links them).  A text without words, null included, is alone in its group.
     Rows without a ``doc_id`` are left out.
     """
+    spark = docs.sparkSession
     bands, rows = banding(threshold, recall)
     signed = saved(_signatures(docs, bands, rows), "signatures")
     classes = signed.groupBy("grams").agg(
         F.min("doc_id").alias("node"),
         F.count("*").alias("copies"),
+        F.min("size").alias("size"),
         F.min("bands").alias("bands"),
     )
     classes = saved(classes, "classes")
-    members = classes.select("node", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    buckets = saved(
-        members.join(crowded.where("n > 1"), "bucket").select("bucket", "node", "leader"), "buckets"
-    )
+    members = classes.select("node", "size", F.explode("bands").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = saved(members.join(crowded, "bucket").select("bucket", "node", "size"), "buckets")
     wanted = buckets.select("node").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    sets = saved(_gram_sets(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])), "sets")
-
-    pairs = buckets.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    links = saved(_similar(pairs.distinct(), sets, threshold), "similar")
-    groups = components(links)
-    for last in [False] * (LEADER_ROUNDS - 1) + [True]:
-        grouped = buckets.join(groups, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")
-        )
-        split = grouped.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("node", F.xxhash64("node")).alias("leader")
-        )
-        open_ = saved(grouped.join(split.where("low != high"), "bucket"), "open-buckets")
-        if open_.isEmpty():
-            break
-        other = open_.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-        if not last:
-            other = open_.where("node = leader").select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-        met = open_.join(other, "bucket").where("component != other")
-        pairs = met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    near = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    sets = saved(_gram_sets(near), "sets")
+
+    links = tested = spark.createDataFrame([], "a long, b long")
+    groups = buckets.select("node", F.col("node").alias("component")).distinct()
+    for turn in range(LEADER_ROUNDS + 1):
+        pairs = _open_pairs(buckets, groups, turn if turn < LEADER_ROUNDS else None, threshold)
+        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = saved(_similar(pairs, sets, threshold), "similar")
-        links = links.union(found)
-        if not found.isEmpty():
-            groups = components(links)
+        links, tested = links.union(found), tested.union(pairs)
+        groups = components(links)
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
     degree = ends.groupBy("node").agg(F.count("*").alias("links"))
