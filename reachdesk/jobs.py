@@ -271,18 +271,20 @@ def apply_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrub_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scrub.scrub_dataset(*_queue_calls(spark, data_dir))
+    """Write both scrubbed tables and return them as written, tagged by source."""
+    return write_scrubbed(spark, data_dir)
 
 
 # Whole jobs ----------------------------------------------------------------
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three reports in long form; input columns are checked first and the
-    day's duplicate accounts and roster problems are logged."""
-    queue, calls = _queue_calls(spark, data_dir)
-    daily.check_columns(queue, calls)
-    daily.log_findings(queue, calls)
-    return daily.daily_reports(queue, calls)
+    """Write the three report tables and return them as written, in long form."""
+    written = daily.run_daily_reports(
+        *_queue_calls(spark, data_dir), sinks.scratch_folder(spark, "daily")
+    )
+    return daily.all_to_long(
+        {name: daily.read_daily_report(spark, path, name) for name, path in written.items()}
+    )
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +296,8 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
         [f"{k} {'string' if k == 'Bucket' else 'date'}" for k in reports.BUCKET_KEYS]
         + [f"{m} {'double' if m.startswith('U_') else 'bigint'}" for m in reports.BUCKET_MEASURES]
     )
+    if written["bucket"] is None:
+        return spark.createDataFrame([], schema)
     return sinks.read_report(spark, written["bucket"], schema)
 
 

@@ -29,6 +29,8 @@ from reachdesk.sources.tables import CALL_COLUMNS, CALL_SCHEMA, QUEUE_COLUMNS, Q
 
 log = logging.getLogger(__name__)
 
+PROGRESS_SCHEMA = "kind string, source_file string, landed string"
+
 
 def arrivals_by_landing(queue: DataFrame, calls: DataFrame, groups: int) -> list[tuple[int, DataFrame, DataFrame]]:
     """Split both inputs into ``groups`` arrivals in landing order.
@@ -66,12 +68,27 @@ def _paths(state_dir: str) -> dict[str, str]:
     }
 
 
-def processed_arrivals(spark: SparkSession, state_dir: str) -> set[int]:
-    """Arrival ids already recorded as done (a small table, read to the driver)."""
-    path = _paths(state_dir)["progress"]
+def _exports(queue: DataFrame, calls: DataFrame) -> DataFrame:
+    """The landed exports that the rows belong to: kind, file and landing time."""
+    landed = queue.select(F.lit("queue").alias("kind"), "source_file", F.col("batch_date").cast("string").alias("landed"))
+    return landed.union(
+        calls.select(F.lit("calls"), "source_file", F.col("loaded_at").cast("string"))
+    ).distinct()
+
+
+def _new_rows(
+    spark: SparkSession, path: str, queue: DataFrame, calls: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose exports are not recorded as applied yet."""
     if not merge.table_exists(spark, path):
-        return set()
-    return {r.arrival for r in spark.read.parquet(path).select("arrival").collect()}
+        return queue, calls
+    done = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+    left = []
+    for kind, rows, time in (("queue", queue, "batch_date"), ("calls", calls, "loaded_at")):
+        own = done.where(F.col("kind") == kind).select(F.col("source_file").alias("_file"), "landed")
+        same = (F.col("source_file") == F.col("_file")) & (F.col(time).cast("string") == F.col("landed"))
+        left.append(rows.join(own, same, "left_anti"))
+    return left[0], left[1]
 
 
 def process_arrivals(
@@ -80,15 +97,19 @@ def process_arrivals(
     state_dir: str,
     stop_after: int | None = None,
 ) -> int:
-    """Apply the arrivals not yet recorded; return how many were applied.
+    """Apply the exports not yet recorded, arrival by arrival; return how many arrivals had any.
+
+    Progress is kept per landed export, so exports that land after a run are
+    picked up by the next one however the arrivals are grouped.
 
     ``stop_after`` stops the job after that many arrivals, as an outage would.
     """
     paths = _paths(state_dir)
-    done = processed_arrivals(spark, state_dir)
     applied = 0
     for arrival, queue_rows, call_rows in arrivals:
-        if arrival in done:
+        queue_rows, call_rows = _new_rows(spark, paths["progress"], queue_rows, call_rows)
+        exports = _exports(queue_rows, call_rows)
+        if exports.isEmpty():
             continue
         if stop_after is not None and applied >= stop_after:
             break
@@ -109,7 +130,7 @@ def process_arrivals(
                 .partitionBy("Batch_Date")
                 .parquet(paths["report"])
             )
-        spark.createDataFrame([(arrival,)], "arrival int").write.mode("append").parquet(paths["progress"])
+        exports.write.mode("append").parquet(paths["progress"])
         log.info("arrival %s applied; business days recomputed: %d", arrival, len(touched))
         applied += 1
     return applied

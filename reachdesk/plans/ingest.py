@@ -132,7 +132,7 @@ def run_ingest(
 ) -> DataFrame:
     """Load the new workbooks of one kind ('calls' or 'queues') into ``table_dir``.
 
-    Workbooks with a recorded decision are skipped.  Accepted rows are
+    Loaded workbooks are skipped, others until they change.  Accepted rows are
     written below ``{table_dir}/rows`` (by run, then business day) and every
     decision, tagged with this run's id, appended to ``{table_dir}/decisions``;
     recording the decisions commits the run.  Returns this run's decisions.
@@ -141,8 +141,12 @@ def run_ingest(
     rows_path, decisions_path = f"{table_dir.rstrip('/')}/rows", f"{table_dir.rstrip('/')}/decisions"
     run_id = uuid.uuid4().hex
     if merge.table_exists(spark, decisions_path):
-        seen = spark.read.parquet(decisions_path).select("path").distinct()
-        files = files.join(seen, "path", "left_anti")
+        decided = spark.read.parquet(decisions_path)
+        loaded = decided.where(F.col("decision") == "loaded").select("path")
+        # A workbook that was refused before it was decoded gets another try, as does a changed one.
+        decoded = decided.where(F.col("decision") == "refused").join(cells, "path", "left_semi")
+        same = decided.join(decoded.select("path"), "path", "left_anti").select("path", "modified_at")
+        files = files.join(loaded, "path", "left_anti").join(same, ["path", "modified_at"], "left_anti")
     cells = cells.join(files.select("path"), "path", "left_semi")
     if kind == "calls":
         rows, quarantine = ingest_call_log_workbooks(files, cells), call_log_quarantine(files, cells)
@@ -152,6 +156,7 @@ def run_ingest(
         refusals(files, cells, prefix)
         .unionByName(quarantine)
         .unionByName(_accepted(files, cells, prefix, quarantine))
+        .join(files.select("path", "modified_at"), "path", "left")
         .withColumn("run_id", F.lit(run_id))
     )
     # Rows land in this run's own folder and only count once the run's

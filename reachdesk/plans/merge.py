@@ -23,6 +23,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reachdesk.operators.cleaning import CALL_ROW_KEY, QUEUE_ROW_KEY
 
@@ -70,16 +71,17 @@ def merge_into(
     existing = None
     if table_exists(spark, table_path):
         existing = (
-            read_table(spark, table_path, columns)
+            read_table(spark, table_path, columns, arriving.schema)
             .where(F.col(PARTITION_COLUMN).isin(days) & F.col("source_file").isin(files))
             .join(arriving.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_semi")
         )
     merged = merge_rows(existing, arriving, keys)
     stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage)
-    staged = read_table(spark, stage, columns)
+    merged.write.mode("overwrite").parquet(stage)
+    staged = read_table(spark, stage, columns, arriving.schema)
     (
-        staged.write.mode("overwrite")
+        staged.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
@@ -87,9 +89,20 @@ def merge_into(
     return days
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A merged table in its canonical column order."""
-    return spark.read.parquet(path).select(*columns)
+def read_table(
+    spark: SparkSession, path: str, columns: list[str], schema: StructType | str | None = None
+) -> DataFrame:
+    """A merged table in its canonical column order.
+
+    File names are partition values; with a schema they stay text even where
+    they look like numbers.
+    """
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+        schema = StructType(
+            [StructField(f.name, StringType()) if f.name == "source_file" else f for f in schema]
+        )
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def merge_call_exports(spark: SparkSession, table_path: str, arrivals: list[DataFrame], staging_root: str) -> None:

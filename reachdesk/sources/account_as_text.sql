@@ -32,4 +32,4 @@ v AS (
   JOIN qacc ON s.path = qacc.path AND s.sheet = qacc.sheet AND s.col_idx = qacc.col_idx
   WHERE s.row_idx >= 1
 )
-SELECT path, sheet, row_idx, value, CASE WHEN regexp_full_match(value, '[0-9]+\.0') THEN regexp_extract(value, '^([0-9]+)\.0$', 1) ELSE value END AS account_id FROM v
+SELECT path, sheet, row_idx, value, CASE WHEN regexp_full_match(value, '[0-9]+\.0') THEN regexp_extract(value, '^([0-9]+)\.0$', 1) ELSE value END AS account_id FROM v WHERE value <> ''

@@ -254,7 +254,7 @@ def queue_sheet_checks(cells: DataFrame) -> DataFrame:
         .agg(F.count_distinct("role").alias("found"))
     )
     dates = parse_snapshot_date(cells)
-    bad = dates.where(~F.col("valid")).groupBy("path", "sheet").agg(F.count(F.lit(1)).alias("bad_dates"))
+    bad = dates.where(~F.col("valid") & (F.col("value") != "")).groupBy("path", "sheet").agg(F.count(F.lit(1)).alias("bad_dates"))
     return (
         layouts.join(found, ["path", "sheet"], "left")
         .join(bad, ["path", "sheet"], "left")
@@ -343,7 +343,7 @@ def parse_snapshot_date(cells: DataFrame) -> DataFrame:
 
 
 def account_as_text(cells: DataFrame) -> DataFrame:
-    """Account cells of both workbook kinds with the account read as text."""
+    """Non-empty account cells of both workbook kinds with the account read as text."""
     call_headers = call_log_headers(cells).where(F.col("header") == ACCOUNT_HEADER)
     call_cols = _first_column_per_header(call_headers.drop("header_row"), ["path", "sheet"]).join(
         call_headers.select("path", "sheet", "header_row").distinct(), ["path", "sheet"]
@@ -361,7 +361,8 @@ def account_as_text(cells: DataFrame) -> DataFrame:
         .join(queue_cols, ["path", "sheet", "col_idx"])
         .select("path", "sheet", "row_idx", "value")
     )
-    return call_values.unionByName(queue_values).withColumn("account_id", account_text("value"))
+    values = call_values.unionByName(queue_values).where(F.col("value") != "")
+    return values.withColumn("account_id", account_text("value"))
 
 
 def _col(value: Column | str) -> Column:

@@ -35,7 +35,7 @@ dcol AS (SELECT path, sheet, col_idx FROM sheet_cells WHERE starts_with(regexp_e
 bad AS (
   SELECT DISTINCT s.path, s.sheet
   FROM sheet_cells s JOIN dcol ON s.path = dcol.path AND s.sheet = dcol.sheet AND s.col_idx = dcol.col_idx
-  WHERE s.row_idx >= 1 AND coalesce(
+  WHERE s.row_idx >= 1 AND s.value <> '' AND coalesce(
   CASE WHEN regexp_full_match(s.value, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN
     CAST(try_strptime(printf('%04d-%02d-%02d',
         CASE WHEN CAST(split_part(s.value, '/', 3) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END

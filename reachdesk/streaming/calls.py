@@ -33,10 +33,6 @@ from reachdesk.operators.cleaning import CALL_ROW_KEY
 from reachdesk.plans import merge
 from reachdesk.sources.tables import CALL_COLUMNS, CALL_SCHEMA
 
-# Copies of a source row land together; this delay only bounds how long
-# de-duplication state is kept after a file lands.
-DEDUPE_DELAY = "7 days"
-
 CLASSIFIED_COLUMNS = CALL_COLUMNS + [
     "direction", "result_prefix", "is_promise", "is_gc", "is_cr", "is_hd",
 ]
@@ -52,23 +48,19 @@ def read_call_exports(spark: SparkSession, landing_dir: str, max_files_per_trigg
     )
 
 
-def distinct_source_rows(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def distinct_source_rows(stream: DataFrame) -> DataFrame:
     """Each source row once, however its copies are spread over micro-batches.
 
-    Watermarks need a session-zone timestamp, so the landing time is carried
-    as one in ``_landed`` while de-duplicating.
+    There is no watermark: exports may land in any order and weeks late, and a
+    watermark would drop their rows.  The state holds the key of every row
+    seen, so long-lived streams should keep it in the RocksDB state store.
     """
-    return (
-        stream.withColumn("_landed", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_landed", delay)
-        .dropDuplicatesWithinWatermark(CALL_ROW_KEY)
-        .drop("_landed")
-    )
+    return stream.dropDuplicates(CALL_ROW_KEY)
 
 
-def classified_call_stream(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def classified_call_stream(stream: DataFrame) -> DataFrame:
     """Classified calls, each source row once."""
-    return classify_calls(distinct_source_rows(stream, delay)).select(*CLASSIFIED_COLUMNS)
+    return classify_calls(distinct_source_rows(stream)).select(*CLASSIFIED_COLUMNS)
 
 
 def start_call_ingest(stream: DataFrame, table_path: str, checkpoint_path: str) -> StreamingQuery:
