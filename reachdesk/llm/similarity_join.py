@@ -8,10 +8,10 @@ n-gram sets.
 
 A bucket of many near copies would yield the square of its size in pairs.
 Most of them say nothing new, as both texts are linked through a third one.
-So a few rounds compare every bucket's members with one leader, and only
-members that are still in different groups afterwards are compared pair by
-pair.  Every pair that shares a bucket and reaches the threshold therefore
-ends in the same group.
+So a few rounds compare every bucket's members with one leader.  Members that
+are still in different groups afterwards meet through their rarest n-grams,
+of which two sets above the threshold share at least one.  Every pair that
+shares a bucket and reaches the threshold therefore ends in the same group.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ RECALL = 0.995
 #: Share of pairs of half the threshold's similarity that may share a bucket.
 STRAY = 0.1
 LEADER_ROUNDS = 2
+#: Nodes up to which a list of them is broadcast (8 bytes each, about 30 MB as a hash table).
+BROADCAST_NODES = 1_000_000
+#: Cells in which grams are counted to tell common from rare ones; bounds what the driver gathers.
+CELLS = 1 << 16
 
 
 @lru_cache
@@ -147,47 +151,131 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found)
 
 
+def _sets_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of the given distinct ``nodes``, or all rows where the nodes are many.
+
+    Up to ``BROADCAST_NODES`` nodes are broadcast, so that only their rows
+    reach the shuffle of the join that follows.
+    """
+    if nodes.count() > BROADCAST_NODES:
+        return rows
+    return rows.join(F.broadcast(nodes), "node", "left_semi")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose n-gram sets reach the threshold."""
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
+    left = _sets_of(pairs.select(F.col("a").alias("node")).distinct(), sets)
+    right = _sets_of(pairs.select(F.col("b").alias("node")).distinct(), sets)
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
+        pairs.join(left.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a")
+        .join(right.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
         .where(jaccard("grams_a", "grams_b") >= threshold)
         .select("a", "b")
     )
 
 
-def _open_pairs(
-    buckets: DataFrame, groups: DataFrame, turn: int | None, threshold: float
-) -> DataFrame:
-    """Pairs that share a bucket but no group yet, and whose sizes allow the threshold.
+def _alike(threshold: float) -> Column:
+    """Whether the sizes of two sets allow the threshold."""
+    return F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
+
+
+def _split_buckets(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Members, with their group, of the buckets that hold several groups; and each bucket's leader.
 
-    With a ``turn``, every bucket pairs its members with one leader, another
-    one in each turn; without it, with each other.
+    The first leader is the member that meets most others in all its buckets:
+    among edited copies of one text, that is the text with the fewest edits.
     """
     grouped = buckets.join(groups, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("component", "node").alias("component")
+        "bucket", "node", "size", "reach", F.coalesce("component", "node").alias("component")
     )
-    order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    order = F.struct(-F.col("reach") if turn == 0 else F.xxhash64("node", F.lit(turn)), "node")
     split = grouped.groupBy("bucket").agg(
         F.min("component").alias("low"),
         F.max("component").alias("high"),
         F.min_by("node", order).alias("leader"),
     )
-    grouped = grouped.join(split.where("low != high").select("bucket", "leader"), "bucket")
-    others = grouped if turn is None else grouped.where("node = leader")
-    others = others.select(
-        "bucket",
+    return grouped.join(split.where("low != high").select("bucket", "leader"), "bucket")
+
+
+def _leader_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a bucket's leader with its members of other groups."""
+    leaders = members.where("node = leader").select(
+        "bucket", F.col("size").alias("other_size"), F.col("component").alias("other_component")
+    )
+    return (
+        members.join(leaders, "bucket")
+        .where((F.col("component") != F.col("other_component")) & _alike(threshold))
+        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        .distinct()
+    )
+
+
+def _cell_counts(sets: DataFrame) -> np.ndarray:
+    """How many grams of all sets fall in each of ``CELLS`` cells: high for the grams of common passages."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            grams = np.frombuffer(b"".join(batch["grams"].to_pylist()), np.uint64)
+            counts += np.bincount((grams % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+
+    found = sets.select("grams").mapInArrow(count, "cell long, n long")
+    table = found.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def _rare_grams(sets: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
+    """The rarest grams of every set: ``node``, ``gram`` and how many grams there are from it on (``rest``).
+
+    All sets order their grams alike, rare ones first.  Two sets that reach the
+    threshold have their first shared gram among those listed of both.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, sizes, rest = [np.empty(0, np.uint64)], [], [np.empty(0, np.int64)]
+            for data in batch["grams"]:
+                grams = np.frombuffer(data.as_buffer(), np.uint64)
+                common = counts[(grams % np.uint64(CELLS)).astype(np.int64)]
+                listed = len(grams) - int(np.ceil(threshold * len(grams) - 1e-6)) + 1
+                chosen.append(grams[np.lexsort((grams, common))[:listed]])
+                sizes.append(listed)
+                rest.append(len(grams) - np.arange(listed))
+            nodes = batch["node"].take(pa.array(np.repeat(np.arange(len(sizes)), sizes), pa.int64()))
+            grams = pa.array(np.concatenate(chosen).view(np.int64))
+            columns = [nodes, grams, pa.array(np.concatenate(rest))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "gram", "rest"])
+
+    return sets.select("node", "grams").mapInArrow(pick, "node long, gram long, rest long")
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of members of different groups that can still reach the threshold.
+
+    Members of a bucket often share one common passage and nothing else.  They
+    are joined on their rarest grams, so such members do not meet.  A pair's
+    first shared gram must leave enough grams in both sets for the threshold.
+    """
+    share = threshold / (1 + threshold)
+    members = saved(members.select("node", "size", "component").distinct(), "unlinked")
+    own = _sets_of(members.select("node"), sets)
+    rare = saved(_rare_grams(own, _cell_counts(own), threshold), "rare-grams").join(members, "node")
+    others = rare.where(F.col("rest") >= 2 * share * F.col("size") - 1e-6).select(
+        "gram",
+        F.col("rest").alias("other_rest"),
         F.col("node").alias("other"),
         F.col("size").alias("other_size"),
         F.col("component").alias("other_component"),
     )
-    alike = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
     return (
-        grouped.join(others, "bucket")
-        .where((F.col("component") != F.col("other_component")) & alike)
+        rare.join(others, "gram")
+        .where((F.col("component") != F.col("other_component")) & _alike(threshold))
+        .where("other_size <= size")
+        .where(F.least("rest", "other_rest") >= share * (F.col("size") + F.col("other_size")) - 1e-6)
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         .distinct()
     )
@@ -218,16 +306,22 @@ def similarity_groups(
     classes = saved(classes, "classes")
     members = classes.select("node", "size", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = saved(members.join(crowded, "bucket").select("bucket", "node", "size"), "buckets")
+    buckets = saved(members.join(crowded, "bucket"), "buckets")
+    reach = buckets.groupBy("node").agg(F.sum("n").alias("reach"))
+    buckets = saved(buckets.drop("n").join(reach, "node"), "buckets")
     wanted = buckets.select("node").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    near = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    near = _sets_of(wanted, texts).join(wanted, "node", "left_semi").dropDuplicates(["node"])
     sets = saved(_gram_sets(near), "sets")
 
     links = tested = spark.createDataFrame([], "a long, b long")
     groups = buckets.select("node", F.col("node").alias("component")).distinct()
     for turn in range(LEADER_ROUNDS + 1):
-        pairs = _open_pairs(buckets, groups, turn if turn < LEADER_ROUNDS else None, threshold)
+        members = _split_buckets(buckets, groups, turn)
+        if turn < LEADER_ROUNDS:
+            pairs = _leader_pairs(members, threshold)
+        else:
+            pairs = _remaining_pairs(members, sets, threshold)
         pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = saved(_similar(pairs, sets, threshold), "similar")
         links, tested = links.union(found), tested.union(pairs)

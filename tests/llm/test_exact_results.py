@@ -201,24 +201,47 @@ def test_leaks_equal_a_search_for_every_window(spark, monkeypatch, broadcast):
     assert not decontamination.contamination(documents(spark, texts), benchmark.limit(0)).where("contaminated").count()
 
 
-def test_near_copies_share_a_group(spark):
-    base, other = made_up_text(1, 200), made_up_text(2, 200)
-    near = lambda i: " ".join(w if at != 9 * i else "changed" for at, w in enumerate(base.split()))
-    texts = [base, base + "!!", *(near(i) for i in range(1, 15)), other, other + ".", "oak", "OAK!", None, "", "?"]
-    rows = similarity_join.similarity_groups(documents(spark, texts)).collect()
-    found = {r["doc_id"]: r["class_id"] for r in rows}
+def groups_by_all_pairs(texts):
+    """The first text of every text's group, by comparing all pairs."""
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in map(plain_words, texts)]
     groups = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
             if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 groups = [groups[b] if g == groups[a] else g for g in groups]
-    first = {g: groups.index(g) for g in groups}
-    assert found == {doc: first[g] for doc, g in enumerate(groups)}
+    return {doc: groups.index(g) for doc, g in enumerate(groups)}
+
+
+def test_near_copies_share_a_group(spark):
+    base, other = made_up_text(1, 200), made_up_text(2, 200)
+    near = lambda i: " ".join(w if at != 9 * i else "changed" for at, w in enumerate(base.split()))
+    texts = [base, base + "!!", *(near(i) for i in range(1, 15)), other, other + ".", "oak", "OAK!", None, "", "?"]
+    rows = similarity_join.similarity_groups(documents(spark, texts)).collect()
+    found = {r["doc_id"]: r["class_id"] for r in rows}
+    assert found == groups_by_all_pairs(texts)
     assert {r["doc_id"]: r["copies"] for r in rows}[0] == 2
     assert similarity_join.similarity_groups(documents(spark, [])).count() == 0
 
 
+def test_texts_around_a_common_passage_keep_all_links(spark):
+    passage = made_up_text(3, 90)
+    texts = [f"{passage} {made_up_text(100 + i, 8 + i % 23)}" for i in range(70)]
+    texts += [f"{text} more {i}" for i, text in enumerate(texts[20:70:7])]
+    rows = similarity_join.similarity_groups(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == groups_by_all_pairs(texts)
+
+
+def test_common_grams_are_left_out_of_the_last_comparison(spark):
+    passage = made_up_text(3, 90)
+    texts = [f"{passage} {made_up_text(100 + i, 30)}" for i in range(40)]
+    texts.append(texts[7] + " and more")
+    nodes = documents(spark, texts).selectExpr("doc_id node", "text", "doc_id component")
+    sets = similarity_join._gram_sets(nodes)
+    members = nodes.join(sets.selectExpr("node", "length(grams) div 8 size"), "node")
+    pairs = similarity_join._remaining_pairs(members, sets, 0.8)
+    assert [tuple(r) for r in pairs.collect()] == [(7, 40)]
+
+
 def test_banding_reaches_its_recall():
     bands, rows = similarity_join.banding(0.8, 0.995)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.995
