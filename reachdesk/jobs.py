@@ -231,7 +231,7 @@ def normalize_queue_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.union_sheets(cells.sheets_by_associate_column(load_sheet_cells(spark, data_dir)))
+    return cells.union_sheets(load_sheet_cells(spark, data_dir))
 
 
 def read_queues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,12 +116,11 @@ def off_roster_agents(queue: DataFrame, calls: DataFrame) -> DataFrame:
         queue_keys(queue), ["batch_date", "account_id"], "left_semi"
     )
     names = roster(queue).withColumnRenamed("associate", "agent")
-    return (
-        matched.withColumn("agent", blank_if_null("agent"))
-        .join(names, ["batch_date", "agent"], "left_anti")
-        .groupBy("batch_date", "agent")
+    per_agent = (
+        matched.groupBy("batch_date", blank_if_null("agent").alias("agent"))
         .agg(F.count(F.lit(1)).alias("calls"))
     )
+    return per_agent.join(names, ["batch_date", "agent"], "left_anti")
 
 
 def roster_name_mismatches(queue: DataFrame, calls: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def account_days(queue: DataFrame, calls: DataFrame) -> DataFrame:
 def _with_split(rows: DataFrame, train_share: float) -> DataFrame:
     days = rows.select("batch_date").distinct()
     ranked = days.withColumn("_rank", F.percent_rank().over(Window.orderBy("batch_date")))
-    return rows.join(ranked, "batch_date").withColumn(
+    # One row per business day: small enough to broadcast at any data size.
+    return rows.join(F.broadcast(ranked), "batch_date").withColumn(
         "split", F.when(F.col("_rank") < train_share, F.lit("train")).otherwise(F.lit("holdout"))
     ).drop("_rank")
 

@@ -150,12 +150,19 @@ def agent_pseudonyms(ordinals: DataFrame) -> DataFrame:
 
 
 def _replace(df: DataFrame, column: str, lookup: DataFrame, key: str) -> DataFrame:
-    """Replace ``column`` through ``lookup`` (key -> pseudonym); null or empty stays null."""
+    """Replace ``column`` through ``lookup`` (key -> pseudonym); null or empty stays null.
+
+    Most queue rows name no associate.  Rows without a value are spread by
+    their position, so they don't meet in one partition of the join.
+    """
     renamed = lookup.select(F.col(key).alias("_key"), F.col("pseudonym").alias("_pseudonym"))
+    named = non_empty(column)
+    spread = F.when(named, F.col(column)).otherwise(F.concat(F.lit("\0"), F.col("row_pos").cast("string")))
     return (
-        df.join(renamed, df[column] == renamed["_key"], "left")
-        .withColumn(column, F.col("_pseudonym"))
-        .drop("_key", "_pseudonym")
+        df.withColumn("_wanted", spread)
+        .join(renamed, F.col("_wanted") == F.col("_key"), "left")
+        .withColumn(column, F.when(named, F.col("_pseudonym")))
+        .drop("_wanted", "_key", "_pseudonym")
     )
 
 

@@ -69,13 +69,15 @@ def bucket_roll_rates(queue: DataFrame) -> DataFrame:
     """
     holdings = drop_null_accounts(queue).select("batch_date", "account_id", "sheet").distinct()
     steps = next_business_day(queue).where(F.col("next_date").isNotNull())
-    before = holdings.join(steps, "batch_date").select(
+    # The calendar has one row per business day, so it is broadcast; accounts are not shuffled by day.
+    before = holdings.join(F.broadcast(steps), "batch_date").select(
         F.col("batch_date").alias("from_date"),
         F.col("next_date").alias("to_date"),
         "account_id",
         F.col("sheet").alias("from_bucket"),
     )
-    after = holdings.join(steps.select(F.col("batch_date").alias("from_date"), F.col("next_date").alias("batch_date")), "batch_date").select(
+    arrivals = steps.select(F.col("batch_date").alias("from_date"), F.col("next_date").alias("batch_date"))
+    after = holdings.join(F.broadcast(arrivals), "batch_date").select(
         "from_date",
         F.col("batch_date").alias("to_date"),
         "account_id",

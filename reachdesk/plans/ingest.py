@@ -101,7 +101,7 @@ def call_log_quarantine(files: DataFrame, cells: DataFrame) -> DataFrame:
 def queue_quarantine(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Readable queue workbooks with a failing sheet, with the reasons."""
     readable = _readable(files, cells, W.QUEUE_FILE_PREFIX)
-    checks = W.queue_sheet_checks(readable)
+    checks = W.queue_sheets(readable)
     failing = checks.where(~(F.col("headers_ok") & F.col("dates_ok"))).select(
         "path",
         F.concat(

@@ -59,20 +59,18 @@ def merge_into(
     """Upsert ``arriving`` into the table at ``table_path``.
 
     The table keeps ``arriving``'s columns.  Returns the business days that
-    were touched.  Only the (day, file) pairs of the arrival are collected to
-    plan the rewrite: one row per arriving export.
+    were touched, the only thing collected: the calendar bounds their number.
+    The arriving files are matched by a join, however many there are.
     """
     columns = arriving.columns
-    touched = arriving.select(*PARTITION_COLUMNS).distinct().collect()
-    if not touched:
+    days = sorted(r[0] for r in arriving.select(PARTITION_COLUMN).distinct().collect())
+    if not days:
         return []
-    days = sorted({r[0] for r in touched})
-    files = sorted({r[1] for r in touched})
     existing = None
     if table_exists(spark, table_path):
         existing = (
             read_table(spark, table_path, columns, arriving.schema)
-            .where(F.col(PARTITION_COLUMN).isin(days) & F.col("source_file").isin(files))
+            .where(F.col(PARTITION_COLUMN).isin(days))
             .join(arriving.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_semi")
         )
     merged = merge_rows(existing, arriving, keys)

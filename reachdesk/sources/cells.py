@@ -13,7 +13,7 @@ Workbook kinds are told apart by file name: call-log exports start with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachdesk.functions.cells import account_text, cell_integer, parse_call_start, parse_cell_date
@@ -51,10 +51,7 @@ GC_LAYOUT = ("gc", "Acct Id Acc", "Days Dlq Acf", "Current Date")
 DATE_HEADER = "Current Date"
 ASSOCIATE_HEADER = "Associate"
 
-QUEUE_ROW_COLUMNS = [
-    "path", "sheet", "sheet_idx", "row_idx", "account_id", "days_delinquent",
-    "snapshot_date", "associate", "bucket",
-]
+SHEET_KEY = ["path", "sheet", "sheet_idx"]
 
 
 # File selection ------------------------------------------------------------
@@ -229,56 +226,52 @@ def queue_headers(cells: DataFrame) -> DataFrame:
     )
 
 
-def _queue_roles(cells: DataFrame) -> DataFrame:
-    """Column roles per queue sheet: account, days, date and associate columns."""
-    layouts = resolve_sheet_layout(cells)
-    headers = _first_column_per_header(queue_headers(cells), ["path", "sheet"])
-    joined = headers.join(layouts, ["path", "sheet"])
-    role = (
-        F.when(F.col("header") == F.col("account_header"), F.lit("account"))
-        .when(F.col("header") == F.col("days_header"), F.lit("days"))
-        .when(F.col("header") == F.col("date_header"), F.lit("date"))
-        .when(F.col("header") == F.lit(ASSOCIATE_HEADER), F.lit("associate"))
-    )
-    return joined.select("path", "sheet", "col_idx", role.alias("role")).where(F.col("role").isNotNull())
-
+def queue_sheets(cells: DataFrame) -> DataFrame:
+    """One row per queue sheet: the columns of its fields and the outcome of its checks.
 
-def queue_sheet_checks(cells: DataFrame) -> DataFrame:
-    """Per queue sheet: whether row 0 holds the layout's three headers and
-    whether any non-empty date cell fails to parse."""
-    layouts = resolve_sheet_layout(cells)
-    roles = _queue_roles(cells)
-    found = (
-        roles.where(F.col("role").isin("account", "days", "date"))
-        .groupBy("path", "sheet")
-        .agg(F.count_distinct("role").alias("found"))
+    ``account_col``, ``days_col``, ``date_col`` and ``associate_col`` are null
+    where row 0 lacks the header; the leftmost column counts when a header
+    repeats.  ``headers_ok`` says whether the layout's three headers are there,
+    ``dates_ok`` whether every non-empty date cell parses.  Columns are
+    summarised before their headers are matched, so one pass over the cells
+    answers both.
+    """
+    layout = layout_columns("sheet")
+    headers = {
+        "account": layout["account_header"],
+        "days": layout["days_header"],
+        "date": layout["date_header"],
+        "associate": F.lit(ASSOCIATE_HEADER),
+    }
+    unreadable = (F.col("row_idx") >= 1) & (F.col("value") != "") & parse_cell_date("value").isNull()
+    columns = queue_cells(cells).groupBy(*SHEET_KEY, "col_idx").agg(
+        *[F.max((F.col("row_idx") == 0) & (F.col("value") == h)).alias(f) for f, h in headers.items()],
+        F.count_if(unreadable).alias("unreadable"),
     )
-    dates = parse_snapshot_date(cells)
-    bad = dates.where(~F.col("valid") & (F.col("value") != "")).groupBy("path", "sheet").agg(F.count(F.lit(1)).alias("bad_dates"))
-    return (
-        layouts.join(found, ["path", "sheet"], "left")
-        .join(bad, ["path", "sheet"], "left")
-        .select(
-            "path", "sheet", "sheet_idx",
-            (F.coalesce("found", F.lit(0)) == 3).alias("headers_ok"),
-            (F.coalesce("bad_dates", F.lit(0)) == 0).alias("dates_ok"),
-        )
+    sheets = columns.groupBy(*SHEET_KEY).agg(
+        *[F.min(F.when(F.col(f), F.col("col_idx"))).alias(f"{f}_col") for f in headers],
+        F.coalesce(F.sum(F.when(F.col("date"), F.col("unreadable"))), F.lit(0)).alias("bad_dates"),
+    )
+    found = [F.col(f"{f}_col").isNotNull() for f in ("account", "days", "date")]
+    return sheets.select(
+        *SHEET_KEY, *[f"{f}_col" for f in headers],
+        (found[0] & found[1] & found[2]).alias("headers_ok"),
+        (F.col("bad_dates") == 0).alias("dates_ok"),
     )
 
 
-def _queue_rows(cells: DataFrame) -> DataFrame:
-    """Canonical rows of every queue sheet, before sheet checks."""
-    roles = _queue_roles(cells)
-    body = queue_cells(cells).where(F.col("row_idx") >= 1)
-    tagged = body.join(roles.withColumnRenamed("role", "header"), ["path", "sheet", "col_idx"], "left")
-    fields = {"account": "account", "days": "days", "date": "date", "associate": "associate"}
-    rows = _pivot_fields(tagged, fields, ["path", "sheet", "sheet_idx", "row_idx"])
+def _queue_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Canonical rows of the given queue sheets."""
+    places = {f: F.col(f"{f}_col") for f in ("account", "days", "date", "associate")}
+    field = F.coalesce(*[F.when(F.col("col_idx") == place, F.lit(f)) for f, place in places.items()])
+    body = queue_cells(cells).where(F.col("row_idx") >= 1).join(sheets, SHEET_KEY)
+    rows = _pivot_fields(body.withColumn("header", field), {f: f for f in places}, [*SHEET_KEY, "row_idx"])
     return rows.select(
-        "path", "sheet", "sheet_idx", "row_idx",
+        *SHEET_KEY, "row_idx",
         account_text("account").alias("account_id"),
         cell_integer("days").alias("days_delinquent"),
         parse_cell_date("date").alias("snapshot_date"),
-        F.col("associate"),
+        "associate",
         F.col("sheet").alias("bucket"),
     )
 
@@ -290,29 +283,16 @@ def normalize_queue_sheet(cells: DataFrame) -> DataFrame:
     cell that parses in no format, gives no rows.  Rows without an account
     are kept; a sheet without an Associate column gives null associates.
     """
-    good = queue_sheet_checks(cells).where(F.col("headers_ok") & F.col("dates_ok")).select("path", "sheet")
-    return _queue_rows(cells).join(good, ["path", "sheet"], "left_semi").select(*QUEUE_ROW_COLUMNS)
-
+    return _queue_rows(cells, queue_sheets(cells).where("headers_ok and dates_ok"))
 
-def union_sheets(sheet_tables: list[DataFrame]) -> DataFrame:
-    """Union of per-sheet queue tables by column name; a table without an
-    associate column contributes null associates."""
-    out = sheet_tables[0]
-    for table in sheet_tables[1:]:
-        out = out.unionByName(table, allowMissingColumns=True)
-    return out.select(*QUEUE_ROW_COLUMNS) if "associate" in out.columns else out
 
+def union_sheets(cells: DataFrame) -> DataFrame:
+    """All sheets' rows in one table, with null associates where a sheet has none.
 
-def sheets_by_associate_column(cells: DataFrame) -> list[DataFrame]:
-    """Normalised queue rows split into sheets with and without an Associate
-    column; the latter lack the column, as their source sheets do."""
-    rows = normalize_queue_sheet(cells)
-    with_assoc = (
-        queue_headers(cells).where(F.col("header") == ASSOCIATE_HEADER).select("path", "sheet").distinct()
-    )
-    having = rows.join(with_assoc, ["path", "sheet"], "left_semi")
-    lacking = rows.join(with_assoc, ["path", "sheet"], "left_anti").drop("associate")
-    return [having, lacking]
+    Every sheet is normalised to the same columns in one pass, which is
+    already the union of the sheets.
+    """
+    return normalize_queue_sheet(cells)
 
 
 def read_queues(cells: DataFrame) -> DataFrame:
@@ -321,13 +301,11 @@ def read_queues(cells: DataFrame) -> DataFrame:
     One failing sheet (missing header, blank sheet, unparseable date) removes
     the whole workbook.  A sheet with headers and no data adds nothing.
     """
-    failing = (
-        queue_sheet_checks(cells)
-        .where(~(F.col("headers_ok") & F.col("dates_ok")))
-        .select("path")
-        .distinct()
+    workbook = Window.partitionBy("path")
+    sheets = queue_sheets(cells).withColumn(
+        "workbook_ok", F.min(F.col("headers_ok") & F.col("dates_ok")).over(workbook)
     )
-    return _queue_rows(cells).join(failing, "path", "left_anti").select(*QUEUE_ROW_COLUMNS)
+    return _queue_rows(cells, sheets.where("workbook_ok"))
 
 
 def parse_snapshot_date(cells: DataFrame) -> DataFrame:
@@ -354,11 +332,11 @@ def account_as_text(cells: DataFrame) -> DataFrame:
         .where(F.col("row_idx") > F.col("header_row"))
         .select("path", "sheet", "row_idx", "value")
     )
-    queue_cols = _queue_roles(cells).where(F.col("role") == "account").select("path", "sheet", "col_idx")
+    queue_cols = queue_sheets(cells).select(*SHEET_KEY, F.col("account_col").alias("col_idx"))
     queue_values = (
         queue_cells(cells)
         .where(F.col("row_idx") >= 1)
-        .join(queue_cols, ["path", "sheet", "col_idx"])
+        .join(queue_cols, [*SHEET_KEY, "col_idx"])
         .select("path", "sheet", "row_idx", "value")
     )
     values = call_values.unionByName(queue_values).where(F.col("value") != "")

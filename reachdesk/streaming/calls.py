@@ -5,11 +5,9 @@ them with the fixed call-log schema in landing order.  Three jobs build on
 that stream:
 
 * **ingest**: classify every call and append it to a table.  Repeats of a
-  source row (same file and row position) are dropped across micro-batches
-  with ``dropDuplicatesWithinWatermark``; copies of a row share their
-  landing time, so a watermark on ``loaded_at`` bounds the de-duplication
-  state without ever separating copies.  The Parquet file sink and the
-  checkpoint make the output exactly-once across stops and restarts.
+  source row (same file and row position) are dropped across micro-batches,
+  however late an export lands.  The Parquet file sink and the checkpoint
+  make the output exactly-once across stops and restarts.
 * **hourly call volume**: calls, outbound calls and promises per hour of
   call time and team.  The aggregation state holds one row per hour and
   team, so it keeps every window open and late calls still count.
@@ -31,7 +29,7 @@ from reachdesk.operators import reports
 from reachdesk.operators.classify import classify_calls
 from reachdesk.operators.cleaning import CALL_ROW_KEY
 from reachdesk.plans import merge
-from reachdesk.sources.tables import CALL_COLUMNS, CALL_SCHEMA
+from reachdesk.sources.tables import CALL_COLUMNS, CALL_SCHEMA, QUEUE_SCHEMA
 
 CLASSIFIED_COLUMNS = CALL_COLUMNS + [
     "direction", "result_prefix", "is_promise", "is_gc", "is_cr", "is_hd",
@@ -78,8 +76,10 @@ def start_call_ingest(stream: DataFrame, table_path: str, checkpoint_path: str)
 def hourly_call_volume(stream: DataFrame) -> DataFrame:
     """Calls, outbound calls and promises per hour of call time and team."""
     calls = distinct_source_rows(stream).where(F.col("call_ts").isNotNull())
+    # date_trunc would pass the time through the session's time zone.
+    past_hour = F.expr("make_dt_interval(0, 0, minute(call_ts), extract(second from call_ts))")
     return calls.groupBy(
-        F.date_trunc("hour", "call_ts").cast("timestamp_ntz").alias("window_start"),
+        (F.col("call_ts") - past_hour).alias("window_start"),
         C.agent_team("agent").alias("team"),
     ).agg(
         F.count(F.lit(1)).alias("calls"),
@@ -156,6 +156,8 @@ def start_report_stream(
 
 
 def read_report(spark: SparkSession, name: str, state_dir: str) -> DataFrame:
-    """The streamed report table in its column order."""
-    _, columns = _REPORTS[name]
-    return spark.read.parquet(_report_paths(state_dir)["report"]).select(*columns)
+    """The streamed report table in its column order; without rows if no group was reported yet."""
+    build, columns = _REPORTS[name]
+    empty = build(spark.createDataFrame([], QUEUE_SCHEMA), spark.createDataFrame([], CALL_SCHEMA))
+    path = _report_paths(state_dir)["report"]
+    return spark.read.schema(empty.schema).parquet(path).select(*columns)

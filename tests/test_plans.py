@@ -26,3 +26,16 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(jobs.queue_size(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema" in plan
     assert "balance_due" not in plan and "last_payment_date" not in plan
+
+
+def test_queue_readers_pass_over_the_cells_twice(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for job in (jobs.normalize_queue_sheet, jobs.union_sheets, jobs.read_queues):
+        tree = _plan(job(spark, data_dir)).split("\n\n")[0]
+        assert 1 <= tree.count("Scan parquet") <= 2
+
+
+def test_roll_rates_broadcast_the_calendar(spark, data_root):
+    plan = _plan(jobs.bucket_roll_rates(spark, os.path.join(data_root, "sf0.001")))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin") >= 2
