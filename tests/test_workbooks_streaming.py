@@ -54,7 +54,10 @@ def test_decoder_reads_cells_and_markers(spark, scratch_dir):
     _write_xlsx(f"{scratch_dir}/desk/queues_20260401.XLSX")
     with open(f"{scratch_dir}/desk/queues_20260401.xls", "wb") as handle:
         handle.write(b"binary")
-    cells = workbooks.relative_paths(workbooks.scan_workbooks(spark, scratch_dir), scratch_dir)
+    with open(f"{scratch_dir}/desk/queues_20260402.xlsx", "wb") as handle:
+        handle.write(b"PK cut off")
+    found = workbooks.relative_paths(workbooks.scan_workbooks(spark, scratch_dir), scratch_dir)
+    cells = found.where("refusal is null")
     got = sorted(((r.sheet, r.sheet_idx, r.row_idx, r.col_idx, r.value) for r in cells.collect()), key=str)
     assert got == sorted([
         ("Mid In", 0, None, None, None),
@@ -65,9 +68,19 @@ def test_decoder_reads_cells_and_markers(spark, scratch_dir):
         ("Blank", 1, None, None, None),
     ], key=str)
     assert {r.path for r in cells.collect()} == {"desk/queues_20260401.XLSX"}
-    files = workbooks.list_workbook_files(spark, scratch_dir)
-    refused = workbooks.refused_workbooks(files).collect()
-    assert len(refused) == 1 and refused[0].path.endswith(".xls")
+    refused = {r.path: r.refusal for r in found.where("refusal is not null").collect()}
+    assert refused == {
+        "desk/queues_20260401.xls": workbooks.CONVERT_ADVICE,
+        "desk/queues_20260402.xlsx": workbooks.DAMAGED,
+    }
+
+
+def test_a_named_file_is_read_as_the_given_type(spark, scratch_dir):
+    _write_xlsx(f"{scratch_dir}/desk/export.dat")
+    named = f"{scratch_dir}/desk/export.dat"
+    assert [r.refusal for r in workbooks.scan_workbooks(spark, named).collect()] == [workbooks.UNKNOWN_FORMAT]
+    cells = workbooks.scan_workbooks(spark, named, first_sheet_only=True, file_type="xlsx").collect()
+    assert len(cells) == 5 and {r.sheet for r in cells} == {"Mid In"}
 
 
 def _land(folder, frames):
