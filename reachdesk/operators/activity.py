@@ -144,6 +144,9 @@ def agent_promise_rate(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """Per business day and calling agent: queued accounts reached, how many of them
     promised to pay, the agent's promise rate and the rate of the agent's team.
 
+    The team's rate is over its agents' contacts: an account that two members
+    reached counts for both.
+
     Calls are reduced to one row per (day, agent, account) before anything
     else, so an agent's busy accounts are combined map-side; the team rate is
     a window over agent rows only (one row per agent and day).

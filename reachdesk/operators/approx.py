@@ -99,7 +99,8 @@ def weekly_bucket_reach(queue: DataFrame, calls: DataFrame, lg_config_k: int = H
 
     The daily sketches are unioned (``hll_union_agg``), so an account queued
     on several days of a week counts once, and no row data is read again
-    beyond the daily sketches.  week_start is the Monday of the week.
+    beyond the daily sketches.  Like the daily view, it leaves out queue rows
+    without a snapshot date.  week_start is the Monday of the week.
     """
     daily = daily_sketches(queue, calls, lg_config_k).withColumn(
         "week_start", F.to_date(F.date_trunc("week", F.col("Batch_Date")))

@@ -5,7 +5,7 @@ promise to pay?  Features per (business day, account):
 
 * bucket (one-hot) and the account's days delinquent and balance due;
 * past contact: calls and promise calls on the account on earlier business
-  days, and the days since it was last reached.
+  days, the days since it was last reached (0 if never) and whether it never was.
 
 Labels exist for accounts that were reached that day (promised or not).  A
 logistic regression (Spark ML, trained distributed) is fit on the earlier
@@ -19,6 +19,7 @@ however many calls a hot account receives.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -32,7 +33,9 @@ from pyspark.sql import functions as F
 from reachdesk.functions import calls as C
 from reachdesk.operators.cleaning import clean_queue, matchable_calls
 
-NUMERIC_FEATURES = ["days_delinquent", "log_balance", "past_calls", "past_promises", "days_since_contact"]
+log = logging.getLogger(__name__)
+
+NUMERIC_FEATURES = ["days_delinquent", "log_balance", "past_calls", "past_promises", "days_since_contact", "never_contacted"]
 # Share of business days (the earliest ones) used for training.
 TRAIN_SHARE = 0.75
 PROPENSITY_COLUMNS = [
@@ -81,7 +84,7 @@ def account_days(queue: DataFrame, calls: DataFrame) -> DataFrame:
         "batch_date", "account_id", "bucket", "days_delinquent", "balance_due",
         F.col("past_calls").cast("double").alias("past_calls"),
         F.col("past_promises").cast("double").alias("past_promises"),
-        F.coalesce(F.datediff("batch_date", "last_contact"), F.lit(999)).cast("double").alias("days_since_contact"),
+        F.coalesce(F.datediff("batch_date", "last_contact"), F.lit(0)).cast("double").alias("days_since_contact"),
         (F.col("calls_today") > 0).alias("reached"),
         (F.col("promises_today") > 0).alias("promised"),
     )
@@ -102,6 +105,7 @@ def promise_propensity(queue: DataFrame, calls: DataFrame, train_share: float =
         {
             "days_delinquent": F.coalesce(F.col("days_delinquent").cast("double"), F.lit(0.0)),
             "log_balance": F.log1p(F.greatest(F.coalesce("balance_due", F.lit(0.0)), F.lit(0.0))),
+            "never_contacted": (F.col("past_calls") == 0).cast("double"),
             "label": F.col("promised").cast("double"),
         }
     )
@@ -118,4 +122,5 @@ def promise_propensity(queue: DataFrame, calls: DataFrame, train_share: float =
     auc = None
     if holdout.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(holdout)
+    log.info("held-out AUC of the promise model: %s", auc)
     return PropensityModel(scored.select(*PROPENSITY_COLUMNS), auc)

@@ -33,18 +33,22 @@ def report_folder(output_dir: str, header: str, tail: str) -> str:
 
 def write_report(report: DataFrame, output_dir: str, header: str | None, tail: str) -> str | None:
     """Write one report as a CSV folder; return its path, or None when the report is empty."""
-    if report.isEmpty():
-        return None
-    path = report_folder(output_dir, default_header() if header is None else header, tail)
-    (
-        report.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", DATE_FORMAT)
-        .csv(path)
-    )
-    return path
+    report = report.persist()  # a few aggregated rows, computed once for the test and the write
+    try:
+        if report.isEmpty():
+            return None
+        path = report_folder(output_dir, default_header() if header is None else header, tail)
+        (
+            report.write.mode("overwrite")
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("dateFormat", DATE_FORMAT)
+            .csv(path)
+        )
+        return path
+    finally:
+        report.unpersist()
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
