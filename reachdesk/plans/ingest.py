@@ -152,6 +152,9 @@ def run_ingest(
         rows, quarantine = ingest_call_log_workbooks(files, cells), call_log_quarantine(files, cells)
     else:
         rows, quarantine = ingest_queue_workbooks(files, cells), queue_quarantine(files, cells)
+        for what, sheets in (("unknown", quality.unknown_sheets(cells)), ("empty", quality.empty_sheets(cells))):
+            for row in sheets.toLocalIterator():
+                log.warning("%s: sheet '%s' is %s", row.path, row.sheet, what)
     decisions = (
         refusals(files, cells, prefix)
         .unionByName(quarantine)
@@ -166,7 +169,7 @@ def run_ingest(
     rows.write.mode("overwrite").partitionBy("batch_date").parquet(f"{rows_path}/run_id={run_id}")
     spark.read.parquet(f"{decisions_path}/_pending/{run_id}").write.mode("append").parquet(decisions_path)
     this_run = spark.read.parquet(decisions_path).where(F.col("run_id") == run_id).select(*DECISION_COLUMNS)
-    for row in this_run.where(F.col("decision") != "loaded").orderBy("path").collect():
+    for row in this_run.where(F.col("decision") != "loaded").toLocalIterator():
         log.error("%s %s: %s", row.decision, row.path, row.reason)
     return this_run
 
