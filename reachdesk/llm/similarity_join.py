@@ -7,11 +7,15 @@ wanted recall at the threshold.  Candidates are verified on their full
 n-gram sets.
 
 A bucket of many near copies would yield the square of its size in pairs.
-Most of them say nothing new, as both texts are linked through a third one.
-So a few rounds compare every bucket's members with one leader.  Members that
+Most of them say nothing new about the groups, as both texts are linked
+through a third one.  So a few rounds compare every bucket's members with one leader.  Members that
 are still in different groups afterwards meet through their rarest n-grams,
 of which two sets above the threshold share at least one.  Every pair that
 shares a bucket and reaches the threshold therefore ends in the same group.
+
+Once the groups are known, every text is compared with all others of its group
+to count its links.  Large groups are compared block by block, and only counts
+leave a comparison.
 """
 
 from __future__ import annotations
@@ -40,6 +44,10 @@ LEADER_ROUNDS = 2
 BROADCAST_NODES = 1_000_000
 #: Cells in which grams are counted to tell common from rare ones; bounds what the driver gathers.
 CELLS = 1 << 16
+#: Texts and n-grams of a group that one block holds on average, at most.
+BLOCK_TEXTS, BLOCK_GRAMS = 256, 1 << 18
+#: N-grams that a comparison of two blocks looks at together; bounds its memory.
+STEP_GRAMS = 4096
 
 
 @lru_cache
@@ -281,6 +289,105 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> D
     )
 
 
+def similar_sets(
+    left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], threshold: float
+) -> np.ndarray:
+    """Which sets of the left block reach the threshold with which of the right one.
+
+    A block is the grams of its sets, one set after the other, and the sets' sizes.
+    """
+    common = np.intersect1d(left[0], right[0])
+    sides = []
+    for grams, sizes in (left, right):
+        held = np.isin(grams, common)
+        column, row = np.searchsorted(common, grams[held]), np.repeat(np.arange(len(sizes)), sizes)[held]
+        order = np.argsort(column)
+        sides.append((row[order], column[order], len(sizes)))
+    shared = np.zeros((len(left[1]), len(right[1])))
+    for first in range(0, len(common), STEP_GRAMS):
+        tables = []
+        for row, column, count in sides:
+            a, b = np.searchsorted(column, (first, first + STEP_GRAMS))
+            table = np.zeros((count, min(STEP_GRAMS, len(common) - first)), np.float32)
+            table[row[a:b], column[a:b] - first] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared / (left[1][:, None] + right[1] - shared) >= threshold
+
+
+def _link_counts(groups: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``links``: how many other sets of its group a node's set is similar to.
+
+    Groups are dealt out to blocks of bounded size by a hash of the node.  Every
+    two blocks of a group meet in a task of their own, whatever the group's size.
+    """
+
+    def block(sizes: pa.Scalar, grams: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(grams.as_buffer(), np.uint64), np.array(sizes.as_py(), np.int64)
+
+    def pack(table: pa.Table) -> pa.Table:
+        grams = b"".join(table["grams"].to_pylist())
+        sizes = np.array([len(data.as_buffer()) // 8 for data in table["grams"]], np.int64)
+        own = np.frombuffer(grams, np.uint64), sizes
+        links = similar_sets(own, own, threshold).sum(axis=1) - 1
+        alone = table["blocks"][0].as_py() == 1
+        return pa.table(
+            {
+                "component": table["component"][:1],
+                "blocks": table["blocks"][:1],
+                "block": table["block"][:1],
+                "nodes": pa.array([table["node"].to_pylist()], pa.list_(pa.int64())),
+                "links": pa.array([links], pa.list_(pa.int64())),
+                "sizes": pa.array([sizes], pa.list_(pa.int64())),
+                "grams": pa.array([None if alone else grams], pa.binary()),
+            }
+        )
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, links = [], []
+        if len(table) == 2:  # else the other block is empty
+            left, right = (block(table["sizes"][i], table["grams"][i]) for i in range(2))
+            found = similar_sets(left, right, threshold)
+            nodes = table["nodes"][0].as_py() + table["nodes"][1].as_py()
+            links = np.concatenate((found.sum(axis=1), found.sum(axis=0)))
+        return pa.table({"node": pa.array(nodes, pa.int64()), "links": pa.array(links, pa.int64())})
+
+    extent = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_GRAMS)
+    large = (
+        groups.join(classes.select("node", "size"), "node")
+        .groupBy("component")
+        .agg(F.ceil(extent).alias("blocks"))
+        .where("blocks > 1")
+    )
+    members = groups.join(F.broadcast(large), "component", "left").select(
+        "node", "component", F.coalesce("blocks", F.lit(1).cast("long")).alias("blocks")
+    )
+    packed = (
+        members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .join(sets, "node")
+        .groupBy("component", "block")
+        .applyInArrow(
+            pack,
+            "component long, blocks long, block long, nodes array<long>, links array<long>, "
+            "sizes array<long>, grams binary",
+        )
+    )
+    packed = saved(packed, "blocks")
+    within = packed.select(F.explode(F.arrays_zip("nodes", "links")).alias("one")).select(
+        F.col("one.nodes").alias("node"), F.col("one.links").alias("links")
+    )
+    between = (
+        packed.where("blocks > 1")
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .where("other != block")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("component", "low", "high", "nodes", "sizes", "grams")
+        .groupBy("component", "low", "high")
+        .applyInArrow(compare, "node long, links long")
+    )
+    return within.union(between).groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def similarity_groups(
     docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL
 ) -> DataFrame:
@@ -289,9 +396,8 @@ def similarity_groups(
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     a row per row of ``docs``: ``doc_id``, ``class_id`` (smallest id of its
     group), ``copies`` (rows with the same set of n-grams, itself included)
-    and ``links`` (other n-gram sets it was verified to be similar to; members
-    of a large group need not be compared with each other once a third one
-    links them).  A text without words, null included, is alone in its group.
+    and ``links`` (other n-gram sets of its group that are similar to its own).
+    A text without words, null included, is alone in its group.
     Rows without a ``doc_id`` are left out.
     """
     spark = docs.sparkSession
@@ -327,8 +433,7 @@ def similarity_groups(
         links, tested = links.union(found), tested.union(pairs)
         groups = components(links)
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    degree = ends.groupBy("node").agg(F.count("*").alias("links"))
+    degree = _link_counts(groups, classes, sets, threshold)
     named = (
         classes.select("grams", "node", "copies")
         .join(groups, "node", "left")

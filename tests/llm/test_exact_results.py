@@ -223,6 +223,26 @@ def test_near_copies_share_a_group(spark):
     assert similarity_join.similarity_groups(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("block_texts", [256, 5])
+def test_links_count_all_similar_texts(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", block_texts)
+    base, passage = made_up_text(1, 200).split(), made_up_text(3, 90)
+    edits = [set(range(9 * i, 9 * i + 60 * (i % 3), 60)) for i in range(20)]
+    texts = [" ".join("changed" if at in edit else w for at, w in enumerate(base)) for edit in edits]
+    texts += [f"{passage} {made_up_text(100 + i, 8 + i)}" for i in range(15)] + [texts[1] + "!", "oak"]
+    grams = [
+        frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+        for words in (plain_words(text) for text in texts)
+    ]
+    expected = {
+        doc: sum(len(own & other) >= 0.8 * len(own | other) for other in set(grams) - {own})
+        for doc, own in enumerate(grams)
+    }
+    rows = similarity_join.similarity_groups(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["links"] for r in rows} == expected
+    assert len(set(expected.values())) > 3
+
+
 def test_texts_around_a_common_passage_keep_all_links(spark):
     passage = made_up_text(3, 90)
     texts = [f"{passage} {made_up_text(100 + i, 8 + i % 23)}" for i in range(70)]
