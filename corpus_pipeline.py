@@ -15,14 +15,28 @@ from reachdesk.llm.encoding import tokenizer_path
 from reachdesk.llm.queries import table
 from reachdesk.llm.storage import saved
 
+#: Phrases per character above which no sample explains a text.  This holds for texts of at least
+#: ``JUDGED_CHARACTERS`` and samples of at least ``JUDGING_BYTES``; shorter ones vary too much.
+MOST_PHRASES, JUDGED_CHARACTERS, JUDGING_BYTES = 0.29, 200, 24_000
 #: Quality below which a document goes: only clear cases.
 LEAST_QUALITY = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language."""
-    found = language.identify(F.col("text"), language.language_samples(docs))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    """Drop documents without letters, and those in a language that no sample explains.
+
+    Short texts with letters stay, and so do all texts with letters if no
+    language has a sample or the nearest one's sample is small.
+    """
+    samples = language.language_samples(docs)
+    lettered = docs.where(language.has_letters(F.col("text")))
+    judging = [name for name, sample in samples.items() if len(sample) >= JUDGING_BYTES]
+    if not judging:
+        return lettered
+    found = language.identify(F.col("text"), samples)
+    characters = F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " "))
+    strange = (found["phrases"] > MOST_PHRASES) & found["lang"].isin(judging) & (characters >= JUDGED_CHARACTERS)
+    return lettered.where(~strange)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
