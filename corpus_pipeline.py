@@ -18,8 +18,8 @@ from reachdesk.llm.storage import saved
 #: Phrases per character above which no sample explains a text.  This holds for texts of at least
 #: ``JUDGED_CHARACTERS`` and samples of at least ``JUDGING_BYTES``; shorter ones vary too much.
 MOST_PHRASES, JUDGED_CHARACTERS, JUDGING_BYTES = 0.29, 200, 24_000
-#: Quality below which a document goes: only clear cases.
-LEAST_QUALITY = 0.3
+#: Quality below which a document goes: it is then more likely poor than good.
+LEAST_QUALITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are clearly of poor quality."""
+    """Drop documents that are more likely of poor than of good quality."""
     model = quality.fit_quality(docs, table(spark, data_dir, "labels"))
     return docs.where(quality.quality_score(F.col("text"), model) >= LEAST_QUALITY)
 

@@ -1,6 +1,7 @@
 """The stages that choose documents, on small made-up tables."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -27,3 +28,11 @@ def test_texts_that_no_sample_explains_are_dropped(spark):
 def test_texts_with_letters_stay_without_samples(spark):
     docs = spark.createDataFrame([(1, None, "oak"), (2, None, "?"), (3, None, None)], SCHEMA)
     assert kept(corpus_pipeline.keep_known_languages(spark, docs, "")) == [1]
+
+
+def test_documents_more_likely_poor_than_good_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "table", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline.quality, "fit_quality", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline.quality, "quality_score", lambda *_: F.col("doc_id") / 10)
+    docs = spark.range(10).withColumnRenamed("id", "doc_id")
+    assert kept(corpus_pipeline.keep_good_quality(spark, docs, "")) == [5, 6, 7, 8, 9]
