@@ -46,9 +46,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    first = similarity_join.similarity_groups(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near copies: that of the smallest ``doc_id``.
+
+    Rows that repeat a ``doc_id`` are versions of one document; the one whose
+    text sorts last stands for it.  Rows without a ``doc_id`` all stay.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        row = F.struct("text", *(c for c in docs.columns if c not in ("doc_id", "text")))
+        named = saved(named.groupBy("doc_id").agg(F.max(row).alias("row")).select("doc_id", "row.*"), "versions")
+    first = similarity_join.similarity_groups(named).where("doc_id = class_id").select("doc_id")
+    chosen = named.join(first, "doc_id", "left_semi").select(docs.columns)
+    return chosen.union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

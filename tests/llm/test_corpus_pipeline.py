@@ -36,3 +36,10 @@ def test_documents_more_likely_poor_than_good_are_dropped(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.quality, "quality_score", lambda *_: F.col("doc_id") / 10)
     docs = spark.range(10).withColumnRenamed("id", "doc_id")
     assert kept(corpus_pipeline.keep_good_quality(spark, docs, "")) == [5, 6, 7, 8, 9]
+
+
+def test_one_row_stays_of_near_copies_and_rows_without_id_stay(spark):
+    text, other = made_up_text(1, 100), made_up_text(2, 100)
+    rows = [(1, "a", text), (1, "a", text), (2, "a", text + " end"), (3, "a", other), (3, "a", None), (None, "a", text)]
+    found = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a", text), (3, "a", other), (None, "a", text)]
