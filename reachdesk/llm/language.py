@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from reachdesk.llm.texts import FOLD, text_blocks
 
 UNKNOWN = "und"
-#: Sample text per language: so many bytes from each of so many documents.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 64, 512
+#: Sample text per language: so many pieces of so many characters from each of so many texts.
+SAMPLE_DOCUMENTS, SAMPLE_PIECES, PIECE_CHARACTERS = 64, 8, 64
 #: Stretch of a text that is parsed on its own; phrases end where it ends.
 STRETCH = 256
 _RESULT = "struct<lang string, score double, phrases double>"
@@ -33,18 +33,29 @@ def language_samples(docs: DataFrame) -> dict[str, bytes]:
     """Sample text of every language that ``lang`` names, from ``lang`` and ``text`` of ``docs``.
 
     The documents with the smallest hashes of their ids are taken, up to
-    ``SAMPLE_DOCUMENTS`` per language.  Rows with a null column are left out.
+    ``SAMPLE_DOCUMENTS`` distinct texts per language.  The pieces of a longer
+    text are spread evenly from its beginning to its end, so a header that many
+    texts share makes up little of a sample.  Rows with a null column are left out.
     """
-    rows = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    rows = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
+    rows = rows.select("lang", "doc_id", "text", F.xxhash64("text").alias("digest"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "digest")
     chosen = (
-        rows.select("lang", "doc_id", F.row_number().over(order).alias("place"))
+        rows.groupBy("lang", "digest")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("lang", "doc_id", "digest", F.row_number().over(order).alias("place"))
         .where(F.col("place") <= SAMPLE_DOCUMENTS)
-        .select(F.col("lang").alias("sample_lang"), F.col("doc_id").alias("sample_id"))
+        .drop("place")
     )
-    same = (F.col("lang") == F.col("sample_lang")) & (F.col("doc_id") == F.col("sample_id"))
-    texts = rows.join(F.broadcast(chosen), same).select(
-        "lang", "doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("text")
+    spread = F.expr(
+        f"transform(sequence(0, {SAMPLE_PIECES - 1}), i -> substring(text, "
+        f"1 + cast(i * (length(text) - {PIECE_CHARACTERS}) div {SAMPLE_PIECES - 1} as int), {PIECE_CHARACTERS}))"
+    )
+    brief = F.length("text") <= SAMPLE_PIECES * PIECE_CHARACTERS
+    texts = (
+        rows.join(F.broadcast(chosen), ["lang", "doc_id", "digest"])
+        .select("lang", "doc_id", F.when(brief, F.col("text")).otherwise(F.array_join(spread, " ")).alias("text"))
+        .distinct()
     )
     samples: dict[str, bytes] = {}
     for row in sorted(texts.collect(), key=lambda r: (r["lang"], r["doc_id"], r["text"])):
