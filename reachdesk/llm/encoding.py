@@ -16,15 +16,17 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 CACHED_PARTS = 1_000_000
 #: A lower-case word, then ASCII marks other than the apostrophe, which can join a word's token.
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _BYTE_LEVEL = ByteLevel(add_prefix_space=False, use_regex=False)
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The word tokenizer's file in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = WORD_TOKENIZER) -> str:
+    """A tokenizer's file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 class _Parts(dict):

@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from reachdesk.llm import (
     decontamination,
+    fill_in_middle,
     language,
     neighbours,
     packing,
     quality,
     sharding,
     similarity_join,
+    token_alignment,
+    token_counts,
     token_files,
     toxicity,
     web_archives,
 )
-from reachdesk.llm.encoding import tokenizer_path
+from reachdesk.llm.encoding import BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_path
 from reachdesk.llm.labelled import fold
 
 #: Scores from which a document counts as toxic or as good.
 CERTAIN = 0.7
+#: Tokens above which a document doesn't fit a short context.
+CONTEXT_TOKENS = 512
 SHARDS = [f"shard-{number:03d}" for number in range(64)]
 
 
@@ -120,3 +125,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), found.alias("found")
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score"))
+
+
+def middle_filling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange ``documents`` for fill-in-the-middle training and restore them from the result."""
+    arranged = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return fill_in_middle.restored(arranged).select(
+        "doc_id",
+        F.col("lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        F.col("text_sha256").alias("restored_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a short context."""
+    docs = table(spark, data_dir, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(docs, F.col("text"), tokenizer_path(name=BYTE_TOKENIZER)).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    paths = tokenizer_path(name=BYTE_TOKENIZER), tokenizer_path(name=PIECE_TOKENIZER)
+    aligned = token_alignment.align_documents(table(spark, data_dir, "documents"), *paths)
+    return aligned.select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        F.col("n_links").alias("n_groups"),
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
