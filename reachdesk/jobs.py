@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reachdesk.operators import (
     activity,
     approx,
+    calling,
     classify,
     cleaning,
     joins,
+    lifecycle,
     propensity,
     quality,
     reports,
@@ -171,6 +173,48 @@ def days_delinquent_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.days_delinquent_profile(load_queue_snapshot(spark, data_dir))
 
 
+def queue_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken stay of an account in the queues, to spot accounts that never leave."""
+    return lifecycle.queue_ageing(load_queue_snapshot(spark, data_dir))
+
+
+def promise_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether promises were paid, their accounts left, or they are still open."""
+    return lifecycle.promise_outcomes(*_queue_calls(spark, data_dir))
+
+
+def queue_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly queued accounts, followed from business day to business day."""
+    return lifecycle.queue_vintages(*_queue_calls(spark, data_dir))
+
+
+def balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each bucket's outstanding balance between neighbouring business days."""
+    return lifecycle.balance_rollforward(load_queue_snapshot(spark, data_dir))
+
+
+# Calling -------------------------------------------------------------------
+
+def call_frequency_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts called more often than the law usually allows."""
+    return calling.call_frequency_breaches(load_call_log(spark, data_dir))
+
+
+def concurrent_call_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most calls in progress at once per clock hour, for planning staff and lines."""
+    return calling.concurrent_call_peaks(load_call_log(spark, data_dir))
+
+
+def inbound_promise_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who had called the customers that called back and promised to pay."""
+    return calling.inbound_promise_credit(load_call_log(spark, data_dir))
+
+
+def attempts_to_promise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many outbound calls promises stop coming."""
+    return calling.attempts_to_promise(*_queue_calls(spark, data_dir))
+
+
 # Quality -------------------------------------------------------------------
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
