@@ -22,10 +22,11 @@ from reachdesk.operators import (
     quality,
     reports,
     scrub,
+    summaries,
     trends,
 )
-from reachdesk.plans import daily, incremental, ingest, merge, scrubbing
-from reachdesk.sources import cells, sinks
+from reachdesk.plans import daily, incremental, ingest, merge, resends, scrubbing
+from reachdesk.sources import cells, read_gate, sinks
 from reachdesk.sources.tables import (
     CALL_COLUMNS,
     CALL_SCHEMA,
@@ -246,6 +247,11 @@ def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Workbook cells --------------------------------------------------------------
 
+def workbook_read_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed files can be read, by the type they are asked for with."""
+    return read_gate.workbook_read_gate(load_landing_files(spark, data_dir), ["", "excel", " Excel ", "csv"])
+
+
 def select_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select_workbooks(load_landing_files(spark, data_dir))
 
@@ -331,6 +337,11 @@ def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much resent call files changed each business day's reports."""
+    return resends.resend_impact(*_queue_calls(spark, data_dir))
+
+
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three report CSV folders, then read the bucket folder back."""
     queue, calls = _queue_calls(spark, data_dir)
@@ -372,6 +383,23 @@ def approx_agent_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_agent_heavy_hitters(load_call_log(spark, data_dir))
 
 
+def _stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily summaries of all queues, and read them from there."""
+    folder = sinks.scratch_folder(spark, "daily-summaries")
+    summaries.daily_bucket_summaries(load_queue_snapshot(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def weekly_account_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts kept, lost and won by each bucket between any two weeks, from stored summaries."""
+    return summaries.weekly_account_flows(_stored_summaries(spark, data_dir))
+
+
+def rolling_days_delinquent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How overdue each bucket's accounts were over the last 5 and 20 business days, from stored summaries."""
+    return summaries.rolling_days_delinquent_quantiles(_stored_summaries(spark, data_dir))
+
+
 # Merges and incremental reports ------------------------------------------------
 
 MERGE_ARRIVAL_GROUPS = 3

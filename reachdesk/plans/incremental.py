@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reachdesk.operators.cleaning import CALL_ROW_KEY, QUEUE_ROW_KEY
 from reachdesk.plans import daily, merge
+from reachdesk.session import use_checkpoint_dir
 from reachdesk.sources.tables import CALL_COLUMNS, CALL_SCHEMA, QUEUE_COLUMNS, QUEUE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,9 @@ def arrivals_by_landing(queue: DataFrame, calls: DataFrame, groups: int) -> list
     c = calls.withColumn("_landed", F.to_date("loaded_at"))
     landings = q.select("_landed").unionByName(c.select("_landed")).distinct()
     ranked = landings.withColumn("_arrival", F.ntile(groups).over(Window.orderBy("_landed")))
-    q = q.join(ranked, "_landed")
-    c = c.join(ranked, "_landed")
+    # One row per landing day; the calendar bounds their number.
+    q = q.join(F.broadcast(ranked), "_landed")
+    c = c.join(F.broadcast(ranked), "_landed")
     out = []
     for g in range(1, groups + 1):
         out.append(
@@ -123,13 +125,8 @@ def process_arrivals(
             calls_t = _table_or_empty(spark, paths["calls"], CALL_COLUMNS, CALL_SCHEMA).where(
                 F.col("batch_date").isin(days)
             )
-            (
-                daily.daily_reports(queue_t, calls_t)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("Batch_Date")
-                .parquet(paths["report"])
-            )
+            use_checkpoint_dir(spark)
+            daily.replace_report_days(daily.daily_reports(queue_t, calls_t).checkpoint(), paths["report"], days)
         exports.write.mode("append").parquet(paths["progress"])
         log.info("arrival %s applied; business days recomputed: %d", arrival, len(touched))
         applied += 1

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from reachdesk.operators import quality, reports
 from reachdesk.plans import merge
 from reachdesk.sources import cells as W
+from reachdesk.sources.read_gate import REFUSALS
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,6 @@ QUEUE_INGEST_SCHEMA = (
     "path string, sheet string, sheet_idx int, row_idx bigint, batch_date date, account_id string, "
     "days_delinquent int, snapshot_date date, associate string, bucket string"
 )
-CONVERT_ADVICE = "binary workbook format; convert it to xlsx and land it again"
 
 
 def file_batch_date(prefix: str) -> F.Column:
@@ -60,7 +60,7 @@ def refusals(files: DataFrame, cells: DataFrame, prefix: str) -> DataFrame:
     """Candidates that cannot be read: binary formats and files never decoded."""
     found = candidates(files, prefix)
     binary = found.where(F.col("extension").isin(W.BINARY_WORKBOOK_EXTENSIONS)).select(
-        "path", F.lit("refused").alias("decision"), F.lit(CONVERT_ADVICE).alias("reason")
+        "path", F.lit("refused").alias("decision"), F.lit(REFUSALS["convert"]).alias("reason")
     )
     readable = found.where(~F.col("extension").isin(W.BINARY_WORKBOOK_EXTENSIONS))
     undecoded = readable.join(cells.select("path").distinct(), "path", "left_anti").select(

@@ -24,6 +24,7 @@ QUEUE_FILE_PREFIX = "queues_"
 # Workbook extensions; xls and xlsb are binary formats that must be converted first.
 WORKBOOK_EXTENSIONS = ["xls", "xlsx", "xlsb", "xlsm"]
 BINARY_WORKBOOK_EXTENSIONS = ["xls", "xlsb"]
+DECODABLE_EXTENSIONS = ["xlsx", "xlsm"]
 
 # Call-log headers.
 ACCOUNT_HEADER = "Acct Id Acc"
@@ -61,9 +62,14 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
+def written_extension(path: Column | str) -> Column:
+    """Text after the last '.' of the file name, its case kept; '' when there is none."""
+    return F.regexp_extract(file_name(path), r"\.([^.]*)$", 1)
+
+
 def file_extension(path: Column | str) -> Column:
-    """Lower-cased text after the last '.' of the file name; '' when there is none."""
-    return F.lower(F.regexp_extract(file_name(path), r"\.([^.]*)$", 1))
+    """The extension in lower case."""
+    return F.lower(written_extension(path))
 
 
 def is_call_log_file(path: Column | str) -> Column:
@@ -74,12 +80,16 @@ def is_queue_file(path: Column | str) -> Column:
     return file_name(path).startswith(QUEUE_FILE_PREFIX)
 
 
-def select_workbooks(files: DataFrame, extensions: list[str] | None = None) -> DataFrame:
-    """Files whose extension (case-insensitive) marks a spreadsheet workbook."""
-    extensions = WORKBOOK_EXTENSIONS if extensions is None else [e.lower() for e in extensions]
-    return files.select("path", file_extension("path").alias("extension")).where(
-        F.col("extension").isin(extensions)
-    )
+def select_workbooks(
+    files: DataFrame, extensions: list[str] | None = None, case_sensitive: bool = False
+) -> DataFrame:
+    """Files whose extension marks a spreadsheet workbook, in any case unless ``case_sensitive``."""
+    extensions = WORKBOOK_EXTENSIONS if extensions is None else extensions
+    if case_sensitive:
+        found = written_extension("path")
+    else:
+        found, extensions = file_extension("path"), [e.lower() for e in extensions]
+    return files.select("path", found.alias("extension")).where(F.col("extension").isin(extensions))
 
 
 # Grid operations -----------------------------------------------------------

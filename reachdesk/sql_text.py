@@ -132,7 +132,32 @@ def _quality_findings_sql() -> str:
     return "-- All findings of a run in one table.\n" + "\nUNION\n".join(parts)
 
 
+def _resend_impact_sql() -> str:
+    punctual = "(SELECT * FROM call_log WHERE CAST(loaded_at AS DATE) <= batch_date)"
+    after = _daily_reports_sql()
+    before = after.replace("FROM call_log", f"FROM {punctual} AS punctual")
+    return (
+        "-- The three reports without and with resent calls, compared value by value.\n"
+        f"WITH old_values AS (\n{before}\n),\nnew_values AS (\n{after}\n),\n"
+        "compared AS (\n"
+        "  SELECT n.Batch_Date, n.value AS new, o.value AS old, o.report IS NULL AS added\n"
+        "  FROM new_values n LEFT JOIN old_values o ON o.report = n.report AND o.Batch_Date = n.Batch_Date\n"
+        "    AND o.Bucket = n.Bucket AND o.Person IS NOT DISTINCT FROM n.Person AND o.Date = n.Date AND o.measure = n.measure\n"
+        "),\n"
+        "days AS (SELECT batch_date FROM queue_snapshot UNION SELECT batch_date FROM call_log)\n"
+        "SELECT batch_date,\n"
+        "  (SELECT count(DISTINCT (source_file, row_pos)) FROM call_log c\n"
+        "   WHERE c.batch_date = d.batch_date AND CAST(loaded_at AS DATE) > c.batch_date) AS resent_calls,\n"
+        "  (SELECT count(*) FROM compared v WHERE v.Batch_Date = d.batch_date) AS report_values,\n"
+        "  (SELECT count(*) FROM compared v WHERE v.Batch_Date = d.batch_date AND NOT added\n"
+        "   AND new IS DISTINCT FROM old) AS changed_values,\n"
+        "  (SELECT count(*) FROM compared v WHERE v.Batch_Date = d.batch_date AND added) AS added_values\n"
+        "FROM days d"
+    )
+
+
 _COMPOSED = {
+    "resend_impact": _resend_impact_sql,
     "quality_findings": _quality_findings_sql,
     "order_report": lambda: "-- The bucket report in key order.\nSELECT * FROM (\n"
     + operator_sql("bucket_summary")

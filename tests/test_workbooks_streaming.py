@@ -79,7 +79,7 @@ def test_a_named_file_is_read_as_the_given_type(spark, scratch_dir):
     _write_xlsx(f"{scratch_dir}/desk/export.dat")
     named = f"{scratch_dir}/desk/export.dat"
     assert [r.refusal for r in workbooks.scan_workbooks(spark, named).collect()] == [workbooks.UNKNOWN_FORMAT]
-    cells = workbooks.scan_workbooks(spark, named, first_sheet_only=True, file_type="xlsx").collect()
+    cells = workbooks.scan_workbooks(spark, named, first_sheet_only=True, file_type="excel").collect()
     assert len(cells) == 5 and {r.sheet for r in cells} == {"Mid In"}
 
 
