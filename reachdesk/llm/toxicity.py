@@ -37,21 +37,26 @@ WORD_CHARGE = 2.5
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """(start, end, sum) of all maximal scoring segments, in one pass over the positive scores."""
+    """(start, end, sum) of all maximal scoring segments, in time linear in the number of scores.
+
+    A segment remembers the nearest one before it that starts from a lower sum.
+    Looking back for such a one follows these memories, so each is followed once.
+    """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum with it
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum with it, lower one
     for at in np.flatnonzero(scores > 0).tolist():
         start, end, low, high = at, at + 1, float(sums[at]), float(sums[at + 1])
+        lower = len(found) - 1
         while True:
-            passed = len(found) - 1
-            while passed >= 0 and found[passed][2] >= low:
-                passed -= 1
-            if passed < 0 or found[passed][3] >= high:
-                found.append((start, end, low, high))
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= high:
+                found.append((start, end, low, high, lower))
                 break
-            start, _, low, _ = found[passed]
-            del found[passed:]
-    return [(start, end, high - low) for start, end, low, high in found]
+            start, _, low, _, before = found[lower]
+            del found[lower:]
+            lower = before
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 class ToxicityModel:
