@@ -195,4 +195,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 )
 
     blocks = placed.mapInArrow(list_blocks, "folder string, " + _BLOCKS)
-    return blocks.repartition("file", "place").mapInArrow(decode, _DOCUMENTS)
+    # The rows are small, but what they point to is not: as many tasks as files decode the blocks.
+    return blocks.repartition(max(files.count(), 1), "file", "place").mapInArrow(decode, _DOCUMENTS)

@@ -196,4 +196,6 @@ def read_packages(packages: DataFrame) -> DataFrame:
     ranges = packages.select("folder", "package").mapInArrow(
         list_ranges, "folder string, package string, places array<long>, lengths array<long>"
     )
-    return ranges.repartition("package", F.element_at("places", 1)).mapInArrow(read, _RECORDS)
+    # The rows are small, but what they point to is not: as many tasks as packages read the records.
+    tasks = max(packages.count(), 1)
+    return ranges.repartition(tasks, "package", F.element_at("places", 1)).mapInArrow(read, _RECORDS)
