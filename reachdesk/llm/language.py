@@ -6,13 +6,13 @@ the matches and the fewer the phrases per character: the language that needs
 fewest wins.  A suffix automaton of the sample recognises all its substrings,
 so one step per character finds the longest matches.
 
-The samples are small and travel with the function; every Python worker
-builds the automata once.  Texts are parsed whole, many stretches at a time.
+The samples are small and travel with the function; every task builds the
+automata anew and frees them at its end.  Texts are parsed whole, many stretches at a time.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -151,12 +151,6 @@ class CrossParser:
         return total + 1, sizes
 
 
-@lru_cache(maxsize=2)
-def cross_parser(samples: tuple[tuple[str, bytes], ...]) -> CrossParser:
-    """One parser per Python worker and set of samples."""
-    return CrossParser(samples)
-
-
 def has_letters(text: Column) -> Column:
     """Whether a text has a letter of any script; false for null."""
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
@@ -173,21 +167,22 @@ def identify(text: Column, samples: dict[str, bytes]) -> Column:
     known = tuple(sorted(samples.items()))
 
     @F.arrow_udf(_RESULT)
-    def parse(texts: pa.Array) -> pa.Array:
-        parser = cross_parser(known)
-        names, scores, rates = [], [], []
-        for data, offsets in text_blocks(texts):
-            phrases, sizes = parser.phrases(data, offsets)
-            best = phrases.argmin(axis=1)
-            ranked = np.sort(phrases, axis=1)
-            others = ranked[:, 1] if ranked.shape[1] > 1 else np.full(len(ranked), np.inf)
-            names += [parser.languages[i] for i in best]
-            scores.append(1 / (1 + ranked[:, 0] / others))
-            rates.append(ranked[:, 0] / np.maximum(sizes, 1))
-        return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()), np.concatenate(scores), np.concatenate(rates)],
-            names=["lang", "score", "phrases"],
-        )
+    def parse(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parser = CrossParser(known)  # its tables are large, so they go when the task ends
+        for texts in columns:
+            names, scores, rates = [], [np.empty(0)], [np.empty(0)]
+            for data, offsets in text_blocks(texts):
+                phrases, sizes = parser.phrases(data, offsets)
+                best = phrases.argmin(axis=1)
+                ranked = np.sort(phrases, axis=1)
+                others = ranked[:, 1] if ranked.shape[1] > 1 else np.full(len(ranked), np.inf)
+                names += [parser.languages[i] for i in best]
+                scores.append(1 / (1 + ranked[:, 0] / others))
+                rates.append(ranked[:, 0] / np.maximum(sizes, 1))
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), np.concatenate(scores), np.concatenate(rates)],
+                names=["lang", "score", "phrases"],
+            )
 
     unknown = F.struct(
         F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(1.0).alias("phrases")

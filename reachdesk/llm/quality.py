@@ -41,9 +41,10 @@ class QualityModel:
 
     def __init__(self, features: list[np.ndarray], labels: np.ndarray):
         held = np.arange(len(labels)) % 5 == 4
-        self.ratios = self._log_count_ratios(features, labels)
         train = np.flatnonzero(~held) if held.any() else np.arange(len(labels))
-        self.weights = self._descend([features[i] for i in train], 2 * labels[train] - 1)
+        own = [features[i] for i in train]
+        self.ratios = self._log_count_ratios(own, labels[train])
+        self.weights = self._descend(own, 2 * labels[train] - 1)
         rest = np.flatnonzero(held)
         values = np.array([self.value(features[i]) for i in rest])
         self.slope, self.intercept = logistic_fit(values, labels[rest])

@@ -389,7 +389,7 @@ def _link_counts(groups: DataFrame, classes: DataFrame, sets: DataFrame, thresho
 
 
 def similarity_groups(
-    docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL
+    docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, count_links: bool = True
 ) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of at least ``threshold``.
 
@@ -397,6 +397,7 @@ def similarity_groups(
     a row per row of ``docs``: ``doc_id``, ``class_id`` (smallest id of its
     group), ``copies`` (rows with the same set of n-grams, itself included)
     and ``links`` (other n-gram sets of its group that are similar to its own).
+    Without ``count_links`` that last column is null, which saves comparing all texts of a group.
     A text without words, null included, is alone in its group.
     Rows without a ``doc_id`` are left out.
     """
@@ -433,7 +434,10 @@ def similarity_groups(
         links, tested = links.union(found), tested.union(pairs)
         groups = components(links)
 
-    degree = _link_counts(groups, classes, sets, threshold)
+    if count_links:
+        degree = _link_counts(groups, classes, sets, threshold)
+    else:
+        degree = groups.select("node", F.lit(None).cast("long").alias("links")).limit(0)
     named = (
         classes.select("grams", "node", "copies")
         .join(groups, "node", "left")
@@ -442,7 +446,7 @@ def similarity_groups(
             "grams",
             "copies",
             F.coalesce("component", "node").alias("class_id"),
-            F.coalesce("links", F.lit(0)).alias("links"),
+            (F.coalesce("links", F.lit(0)) if count_links else F.col("links")).alias("links"),
         )
     )
     found = signed.select("doc_id", "grams").join(named, "grams").select("doc_id", "class_id", "copies", "links")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _U64 = np.uint64
 
@@ -89,7 +89,7 @@ class Words:
         self.ends = np.flatnonzero(ends) + 1
         #: Word i of text t: first[t] <= i < first[t + 1].
         self.first = np.searchsorted(self.starts, offsets)
-        size = 1 << max(int(len(data)).bit_length(), BLOCK_BYTES.bit_length())
+        size = BLOCK_BYTES if len(data) <= BLOCK_BYTES else 1 << len(data).bit_length()
         self._powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, _U64)
         np.cumsum(folded.astype(_U64) * self._powers[: len(data)], out=self._sums[1:])

@@ -38,7 +38,7 @@ RANGE_BYTES = 1 << 16
 #: Fragments that one step of the tree joins.
 FAN_IN = 16
 #: Tokens whose groups are worked out together; a longer text is worked out on its own.
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 17
 #: A space between words: neither tokenizer has a token across the end of a word.
 _CUT = re.compile(rb"(?<=[!-~]) (?=[\s\S])")
 
