@@ -55,13 +55,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
         row = F.struct("text", *(c for c in docs.columns if c not in ("doc_id", "text")))
         named = saved(named.groupBy("doc_id").agg(F.max(row).alias("row")).select("doc_id", "row.*"), "versions")
-    first = similarity_join.similarity_groups(named).where("doc_id = class_id").select("doc_id")
+    first = similarity_join.similarity_groups(named, count_links=False).where("doc_id = class_id").select("doc_id")
     chosen = named.join(first, "doc_id", "left_semi").select(docs.columns)
     return chosen.union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
+    """Drop documents that repeat a passage of the benchmark.
+
+    Rows without a ``doc_id`` cannot be told apart, so all of them stay.
+    """
     found = decontamination.find_leaks(docs, table(spark, data_dir, "benchmark"))
     leaks = found.select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
