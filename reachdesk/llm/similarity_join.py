@@ -43,7 +43,7 @@ LEADER_ROUNDS = 2
 #: Nodes up to which a list of them is broadcast (8 bytes each, about 30 MB as a hash table).
 BROADCAST_NODES = 1_000_000
 #: Cells in which grams are counted to tell common from rare ones; bounds what the driver gathers.
-CELLS = 1 << 16
+CELLS = 1 << 20
 #: Texts and n-grams of a group that one block holds on average, at most.
 BLOCK_TEXTS, BLOCK_GRAMS = 256, 1 << 18
 #: N-grams that a comparison of two blocks looks at together; bounds its memory.
