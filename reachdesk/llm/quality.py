@@ -8,6 +8,7 @@ descent.  The model is an array of fixed size, one weight per hashed n-gram.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,19 +58,23 @@ class QualityModel:
         shares = counts / counts.sum(axis=1, keepdims=True)
         return np.log(shares[1] / shares[0]).astype(np.float32)
 
+    def _norm(self, own: np.ndarray) -> np.float32:
+        values = self.ratios[own]
+        return np.sqrt(values @ values) or np.float32(1)
+
     def _scaled(self, own: np.ndarray) -> np.ndarray:
         """The indicators' ratios, scaled to length 1, so that long and short texts compare."""
-        values = self.ratios[own]
-        return values / (np.sqrt(values @ values) or 1.0)
+        return self.ratios[own] / self._norm(own)
 
     def _descend(self, features: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
         """Weights that minimise the hinge loss, by dual coordinate descent; the last is the bias."""
         weights, alphas = np.zeros((1 << FEATURE_BITS) + 1), np.zeros(len(signs))
-        scaled = [self._scaled(own) for own in features]
+        norms = [self._norm(own) for own in features]
         order = np.random.default_rng(0)
         for _ in range(EPOCHS):
             for i in order.permutation(len(signs)):
-                own, values, sign = features[i], scaled[i], signs[i]
+                own, sign = features[i], signs[i]
+                values = self.ratios[own] / norms[i]  # computed anew, as keeping them takes as much room as the features
                 slack = 1 - sign * (weights[own] @ values + weights[-1])
                 alpha = min(max(alphas[i] + slack / 2, 0.0), PENALTY)  # 2: squared length, bias included
                 if alpha != alphas[i]:
@@ -112,11 +117,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Q
 
     sample = labelled_sample(docs, labels, label, TRAINING_ROWS)
     rows = sample.mapInArrow(extract, "label int, features binary").toArrow()
-    pairs = sorted(zip(rows["features"].to_pylist(), rows["label"].to_pylist()))
-    features = [np.frombuffer(own, np.int32) for own, _ in pairs]
-    shuffled = np.random.default_rng(0).permutation(len(pairs))
-    values = np.array([label for _, label in pairs], np.int64)[shuffled]
-    return QualityModel([features[i] for i in shuffled], values)
+    features = [np.frombuffer(own.as_buffer(), np.int32) for own in rows["features"]]  # views, not copies
+    labels = rows["label"].to_numpy()
+    # The order of rows must not depend on tasks; equal rows may swap.
+    digests = [(hashlib.blake2b(own, digest_size=8).digest(), label) for own, label in zip(features, labels)]
+    order = sorted(range(len(labels)), key=digests.__getitem__)
+    return QualityModel([features[i] for i in order], labels[order].astype(np.int64))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
