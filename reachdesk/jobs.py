@@ -16,6 +16,8 @@ from reachdesk.operators import (
     calling,
     classify,
     cleaning,
+    disclosure,
+    forecast,
     joins,
     lifecycle,
     propensity,
@@ -216,6 +218,11 @@ def attempts_to_promise(spark: SparkSession, data_dir: str) -> DataFrame:
     return calling.attempts_to_promise(*_queue_calls(spark, data_dir))
 
 
+def call_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls each team can expect per hour of the coming business week."""
+    return forecast.call_volume_forecast(load_call_log(spark, data_dir))
+
+
 # Quality -------------------------------------------------------------------
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +332,11 @@ def scrub_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_scrubbed(spark, data_dir)
 
 
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that could still be recognised in the scrubbed queues, to check before sharing them."""
+    return disclosure.reidentification_risk(load_queue_snapshot(spark, data_dir))
+
+
 # Whole jobs ----------------------------------------------------------------
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
