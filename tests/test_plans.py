@@ -6,6 +6,8 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from reachdesk import jobs
 
 
@@ -39,3 +41,21 @@ def test_roll_rates_broadcast_the_calendar(spark, data_root):
     plan = _plan(jobs.bucket_roll_rates(spark, os.path.join(data_root, "sf0.001")))
     tree = plan.split("\n\n")[0]
     assert tree.count("BroadcastHashJoin") >= 2
+
+
+def _aggregated_where_read(df) -> list[str]:
+    """Scans of account numbers whose rows are aggregated before their first shuffle."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines, found = out.getvalue().splitlines(), []
+    for at, line in enumerate(lines):
+        if "FileScan" in line and "account_id" in line:
+            above = next(k for k in range(at, -1, -1) if "Exchange" in lines[k])
+            found += [line for step in lines[above:at] if "Aggregate" in step]
+    return found
+
+
+@pytest.mark.parametrize("name", ["duplicate_accounts"])
+def test_queue_rows_are_dealt_out_before_they_are_compared(spark, data_root, name):
+    assert _aggregated_where_read(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))) == []
