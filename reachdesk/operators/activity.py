@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reachdesk.functions import calls as C
 from reachdesk.functions.text import blank_if_null, non_empty, normalised_name
-from reachdesk.operators.cleaning import distinct_call_rows, matchable_calls, roster
+from reachdesk.operators.cleaning import ACCOUNT_DAY, deal_out, distinct_call_rows, matchable_calls, roster
 
 
 def queue_keys(queue: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def uncalled_accounts(queue: DataFrame, calls: DataFrame) -> DataFrame:
 
     days_delinquent is the largest value over the account's rows in the bucket.
     """
+    queued = queue.where(non_empty("account_id")).select("batch_date", "sheet", "account_id", "days_delinquent")
     return (
-        queue.where(non_empty("account_id"))
-        .select("batch_date", "sheet", "account_id", "days_delinquent")
+        deal_out(queued, *ACCOUNT_DAY)
         .join(call_keys(calls), ["batch_date", "account_id"], "left_anti")
         .groupBy("batch_date", F.col("sheet").alias("bucket"), "account_id")
         .agg(F.max("days_delinquent").alias("days_delinquent"))

@@ -59,3 +59,7 @@ def _aggregated_where_read(df) -> list[str]:
 @pytest.mark.parametrize("name", ["duplicate_accounts"])
 def test_queue_rows_are_dealt_out_before_they_are_compared(spark, data_root, name):
     assert _aggregated_where_read(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))) == []
+
+
+def test_uncalled_accounts_keep_their_partitions(spark, data_root):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.uncalled_accounts(spark, os.path.join(data_root, "sf0.001")))
