@@ -56,7 +56,7 @@ def _aggregated_where_read(df) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("name", ["duplicate_accounts", "balance_rollforward"])
+@pytest.mark.parametrize("name", ["duplicate_accounts", "balance_rollforward", "queue_ageing"])
 def test_queue_rows_are_dealt_out_before_they_are_compared(spark, data_root, name):
     assert _aggregated_where_read(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))) == []
 
