@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -63,3 +64,9 @@ def test_queue_rows_are_dealt_out_before_they_are_compared(spark, data_root, nam
 
 def test_uncalled_accounts_keep_their_partitions(spark, data_root):
     assert "REPARTITION_BY_NUM" in _plan(jobs.uncalled_accounts(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_the_telling_column_is_not_expanded(spark, data_root):
+    plan = _plan(jobs.reidentification_risk(spark, os.path.join(data_root, "sf0.001")))
+    expands = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Expand", part)]
+    assert expands and not any("balance_due" in part for part in expands)
