@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachdesk.functions import calls as C
-from reachdesk.operators.cleaning import clean_queue, matchable_calls
+from reachdesk.operators.cleaning import ACCOUNT_DAY, clean_queue, matchable_calls
+from reachdesk.sources.sinks import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ class PropensityModel:
 
 def account_days(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """One row per queued (business day, account) with features and outcome."""
-    queued = clean_queue(queue, ["batch_date", "account_id", "sheet", "days_delinquent", "balance_due"])
+    queued = clean_queue(queue, ["batch_date", "account_id", "sheet", "days_delinquent", "balance_due"], together=ACCOUNT_DAY)
     queued = queued.groupBy("batch_date", "account_id").agg(
         F.min("sheet").alias("bucket"),
         F.max("days_delinquent").alias("days_delinquent"),
@@ -100,8 +101,15 @@ def _with_split(rows: DataFrame, train_share: float) -> DataFrame:
 
 
 def promise_propensity(queue: DataFrame, calls: DataFrame, train_share: float = TRAIN_SHARE) -> PropensityModel:
-    """Fit on reached accounts of the earlier days; score every queued account-day."""
-    rows = _with_split(account_days(queue, calls), train_share).withColumns(
+    """Fit on reached accounts of the earlier days; score every queued account-day.
+
+    The account-days are written to the shared checkpoint folder first, since
+    the model's stages, its evaluation and the scoring all read them.
+    """
+    spark = queue.sparkSession
+    folder = scratch_folder(spark, "account-days")
+    account_days(queue, calls).write.parquet(folder)
+    rows = _with_split(spark.read.parquet(folder), train_share).withColumns(
         {
             "days_delinquent": F.coalesce(F.col("days_delinquent").cast("double"), F.lit(0.0)),
             "log_balance": F.log1p(F.greatest(F.coalesce("balance_due", F.lit(0.0)), F.lit(0.0))),

@@ -70,3 +70,8 @@ def test_the_telling_column_is_not_expanded(spark, data_root):
     plan = _plan(jobs.reidentification_risk(spark, os.path.join(data_root, "sf0.001")))
     expands = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Expand", part)]
     assert expands and not any("balance_due" in part for part in expands)
+
+
+def test_propensity_reads_stored_account_days(spark, data_root):
+    plan = _plan(jobs.promise_propensity(spark, os.path.join(data_root, "sf0.001")))
+    assert "account-days" in plan and "call_log" not in plan
