@@ -5,15 +5,19 @@ file.  Every source key contains the file, so a merge only rewrites the
 partitions of the files that arrive; a resent export never touches the rows
 of other exports, however large a business day grows:
 
-1. the arriving rows are reduced to one row per source key;
-2. the arriving files' partitions are read (partition pruning) and rows
-   whose key arrives again are replaced by the arriving copy;
-3. the new content of those partitions is staged in a fresh folder and then
-   written over them (dynamic partition overwrite).
-
-Staging avoids reading and overwriting the same files in one job.  A merge
-is idempotent: running it again with the same rows leaves the table as it
-was, so a job that stops can simply repeat its last merge.
+1. the arriving files' partitions are read (partition pruning) and put beside
+   the arriving rows;
+2. of the rows with one key the arriving one stays;
+3. the result replaces those partitions (dynamic partition overwrite).
+
+Where stored rows are merged, the result is staged in a fresh folder first, so
+no job overwrites the files that it reads.  Exports that arrive for the first
+time are written straight into the table.
+
+Rows are shuffled once, by file and block of row positions: an export of any
+size is spread evenly, and a small one ends up in one file.  A merge is
+idempotent: running it again with the same rows leaves the table as it was, so
+a job that stops can simply repeat its last merge.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from reachdesk.operators.cleaning import CALL_ROW_KEY, QUEUE_ROW_KEY
 
 PARTITION_COLUMN = "batch_date"
 PARTITION_COLUMNS = ["batch_date", "source_file"]
+# Rows of a sheet whose positions fall in one block are merged by one task.
+ROWS_PER_BLOCK = 250_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -41,12 +47,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_rows(existing: DataFrame | None, arriving: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the arriving copy where a key arrives, else the existing row."""
-    incoming = arriving.dropDuplicates(keys)
-    if existing is None:
-        return incoming
-    kept = existing.join(incoming.select(*keys), keys, "left_anti")
-    return kept.unionByName(incoming.select(*existing.columns))
+    """One row per key: an arriving copy where a key arrives, else the existing row."""
+    rows = arriving.withColumn("_arrives", F.lit(True))
+    if existing is not None:
+        rows = rows.unionByName(existing.withColumn("_arrives", F.lit(False)))
+    rows = rows.withColumn("_block", F.floor(F.col("row_pos") / ROWS_PER_BLOCK)).repartition("source_file", "_block")
+    newest = Window.partitionBy("_block", *keys).orderBy(F.desc("_arrives"))
+    return rows.withColumn("_copy", F.row_number().over(newest)).where("_copy = 1").select(*arriving.columns)
 
 
 def merge_into(
@@ -60,7 +67,6 @@ def merge_into(
 
     The table keeps ``arriving``'s columns.  Returns the business days that
     were touched, the only thing collected: the calendar bounds their number.
-    The arriving files are matched by a join, however many there are.
     """
     columns = arriving.columns
     days = sorted(r[0] for r in arriving.select(PARTITION_COLUMN).distinct().collect())
@@ -68,18 +74,20 @@ def merge_into(
         return []
     existing = None
     if table_exists(spark, table_path):
-        existing = (
+        exports = arriving.select(*PARTITION_COLUMNS).distinct()  # one row per file, so it can be broadcast
+        stored = (
             read_table(spark, table_path, columns, arriving.schema)
             .where(F.col(PARTITION_COLUMN).isin(days))
-            .join(arriving.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_semi")
+            .join(F.broadcast(exports), PARTITION_COLUMNS, "left_semi")
         )
+        existing = None if stored.isEmpty() else stored
     merged = merge_rows(existing, arriving, keys)
-    stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(stage)
-    staged = read_table(spark, stage, columns, arriving.schema)
+    if existing is not None:
+        stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
+        merged.write.parquet(stage)
+        merged = read_table(spark, stage, columns, arriving.schema)
     (
-        staged.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path)
@@ -123,5 +131,6 @@ def landing_groups(df: DataFrame, time_column: str, groups: int) -> list[DataFra
     """
     times = df.select(time_column).distinct()
     ranked = times.withColumn("_group", F.ntile(groups).over(Window.orderBy(time_column)))
-    tagged = df.join(ranked, time_column).select(*df.columns, "_group")
+    # One row per landing time, however many rows landed then.
+    tagged = df.join(F.broadcast(ranked), time_column).select(*df.columns, "_group")
     return [tagged.where(F.col("_group") == g).drop("_group") for g in range(1, groups + 1)]

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from compare import assert_same_rows
+from fixtures import queue_frame
+from pyspark.sql import functions as F
+
 from reachdesk.plans import daily, incremental, merge
-from reachdesk.sources.tables import CALL_COLUMNS, load_call_log, load_queue_snapshot
+from reachdesk.sources.tables import CALL_COLUMNS, QUEUE_COLUMNS, load_call_log, load_queue_snapshot
 
 
 def test_merge_reruns_change_nothing(spark, data_root, scratch_dir):
@@ -33,3 +36,13 @@ def test_incremental_reports_survive_a_stop(spark, data_root, scratch_dir):
     result = incremental.read_reports(spark, scratch_dir)
     expected = daily.daily_reports(queue, calls).toPandas().astype(object)
     assert_same_rows(result, expected)
+
+
+def test_new_exports_are_written_once(spark, scratch_dir):
+    staging = f"{scratch_dir}/_staging"
+    merge.merge_queue_exports(spark, f"{scratch_dir}/queue", [queue_frame(spark)], staging)
+    assert not os.path.exists(staging)
+    corrected = queue_frame(spark).limit(1).withColumn("associate", F.lit("GC-New"))
+    merge.merge_queue_exports(spark, f"{scratch_dir}/queue", [corrected], staging)
+    rows = merge.read_table(spark, f"{scratch_dir}/queue", QUEUE_COLUMNS)
+    assert rows.count() == queue_frame(spark).count() and rows.where("associate = 'GC-New'").count() == 1
