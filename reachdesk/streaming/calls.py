@@ -136,7 +136,9 @@ def start_report_stream(
     spark = queue.sparkSession
     paths = _report_paths(state_dir)
     if not merge.table_exists(spark, paths["report"]):
-        initial = build(queue, spark.createDataFrame([], CALL_SCHEMA))
+        # Without calls, agents have no rows whatever is queued.
+        queued = queue.limit(0) if name == "agent" else queue
+        initial = build(queued, spark.createDataFrame([], CALL_SCHEMA))
         _write_days(initial, paths["report"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
