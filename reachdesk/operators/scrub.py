@@ -11,7 +11,8 @@ casual readers but is not anonymisation.
 Numbering rows without a global sort on one task
 ------------------------------------------------
 The sequence order key is unique per source row, so range partitioning on
-it splits the rows evenly whatever the accounts look like.  Each range
+it splits the rows evenly whatever the accounts look like.  Copies of a row
+meet in one range and are dropped there.  Each range
 partition is sorted locally and numbered with a per-partition counter, and
 the numbered rows are checkpointed to the cluster's shared checkpoint
 folder: the partition row counts and the rows must come from one and the
@@ -50,14 +51,14 @@ _LOCAL_BITS = 33
 def number_rows(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``position``: the 0-based index of each row in ``order`` (a unique key).
 
-    Range partitioning spreads the rows evenly, a local counter numbers each
+    Copies of a row are numbered once.  Range partitioning spreads the rows evenly, a local counter numbers each
     sorted partition, and partition offsets come from the per-partition row
     counts (as many rows as partitions, so their broadcast is bounded).
     """
     spark = df.sparkSession
     use_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *order).distinct().sortWithinPartitions(*order)
     part = F.spark_partition_id().cast("long")
     local = ranged.select(
         "*",
@@ -74,23 +75,14 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None)
     )
 
 
-def sequence_queue_rows(queue: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Queue rows taking part in the numbering: with an account, each source row once."""
-    return distinct_queue_rows(drop_null_accounts(queue), columns)
-
-
-def sequence_call_rows(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Call rows taking part in the numbering: each source row once."""
-    return distinct_call_rows(calls, columns)
-
-
 def row_sequence(queue: DataFrame, calls: DataFrame) -> DataFrame:
-    """Queue rows then call rows with their global position and identifiers."""
-    q = sequence_queue_rows(queue, ["batch_date", "sheet_idx", "account_id", "associate"]).select(
+    """Queue rows with an account, then call rows, each source row once, with their
+    global position and identifiers."""
+    q = drop_null_accounts(queue).select(
         F.lit(0).alias("part"), "batch_date", "source_file", "sheet_idx", "row_pos", "sheet",
         "account_id", F.col("associate").alias("staff"),
     )
-    c = sequence_call_rows(calls, ["batch_date", "account_id", "agent"]).select(
+    c = calls.select(
         F.lit(1).alias("part"), "batch_date", "source_file", F.lit(0).alias("sheet_idx"), "row_pos",
         F.lit("").alias("sheet"), "account_id", F.col("agent").alias("staff"),
     )
@@ -173,20 +165,28 @@ def lookups(queue: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def apply_pseudonyms(queue: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    """Sequence queue rows with account and associate replaced through the lookups."""
-    rows = sequence_queue_rows(queue)
+    """Sequence queue rows with account and associate replaced through the lookups.
+
+    There is one row per staff name, so that lookup can be broadcast.
+    """
+    rows = distinct_queue_rows(drop_null_accounts(queue), together=["account_id"])
     cols = rows.columns
-    out = _replace(rows, "account_id", accounts, "account_id")
-    out = _replace(out, "associate", staff, "name")
+    renamed = accounts.withColumnRenamed("account_id", "_key")
+    out = (
+        rows.join(renamed, F.col("account_id") == F.col("_key"), "left")
+        .withColumn("account_id", F.col("pseudonym"))
+        .drop("_key", "pseudonym")
+    )
+    out = _replace(out, "associate", F.broadcast(staff), "name")
     return out.select(*cols)
 
 
 def scrub_calls(calls: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
     """Sequence call rows with account and agent replaced through the lookups."""
-    rows = sequence_call_rows(calls)
+    rows = distinct_call_rows(calls)
     cols = rows.columns
     out = _replace(rows, "account_id", accounts, "account_id")
-    out = _replace(out, "agent", staff, "name")
+    out = _replace(out, "agent", F.broadcast(staff), "name")
     return out.select(*cols)
 
 

@@ -50,3 +50,8 @@ def test_number_rows_is_dense(spark):
     df = spark.range(0, 1000).selectExpr("id * 7 % 1000 AS k")
     numbered = scrub.number_rows(df, ["k"], partitions=6)
     assert sorted((r.k, r.position) for r in numbered.collect()) == [(i, i) for i in range(1000)]
+
+
+def test_copies_are_numbered_once(spark):
+    df = spark.range(0, 100).selectExpr("id % 50 AS k")
+    assert sorted(tuple(r) for r in scrub.number_rows(df, ["k"], partitions=3).collect()) == [(i, i) for i in range(50)]
