@@ -4,18 +4,17 @@ Calls meet queue rows on equal business day and equal account text.  The
 full outer join keeps queue rows nobody called and calls to accounts that
 are not queued.
 
-Skew: one account (a house account, say) can take a large share of all
-calls.  Spark's adaptive skew handling can split a skewed partition only on
-the preserved side of an outer join, never for a full outer join.  The
-full outer join is therefore written as
+Every row is shuffled once: both sides are dealt out by business day and account,
+which brings copies of a row together as well as the rows that match.  A busy
+account (a house account, say) is spread over its business days.  Rows without an
+account or business day match nothing, so they are kept out of the join and never
+meet in one task.  The full outer join of the others is written as
 
     calls LEFT JOIN queue            -- matched pairs and call-only rows
     UNION ALL
     queue LEFT ANTI JOIN call keys   -- queue rows nobody called
 
-The first join preserves the call side, so a hot account's calls can be
-split across tasks; the anti join only needs the distinct call keys, which
-partial aggregation reduces before the shuffle.
+because a full outer join would hold all calls of an account and day in memory.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachdesk.functions.text import non_empty
 from reachdesk.operators.classify import classify_calls
-from reachdesk.operators.cleaning import clean_queue, distinct_call_rows, roster
+from reachdesk.operators.cleaning import ACCOUNT_DAY, clean_queue, distinct_call_rows, roster
 
 JOINED_COLUMNS = [
     "batch_date", "queue_file", "queue_sheet", "queue_row_pos", "call_file", "call_row_pos",
@@ -36,7 +36,7 @@ FLAG_COLUMNS = ["is_gc", "is_cr", "is_hd"]
 
 def _queue_side(queue: DataFrame) -> DataFrame:
     needed = ["batch_date", "account_id", "days_delinquent", "snapshot_date", "associate"]
-    return clean_queue(queue, needed).select(
+    return clean_queue(queue, needed, together=ACCOUNT_DAY).select(
         "batch_date",
         F.col("source_file").alias("queue_file"),
         F.col("sheet").alias("queue_sheet"),
@@ -46,10 +46,11 @@ def _queue_side(queue: DataFrame) -> DataFrame:
     )
 
 
-def _call_side(calls: DataFrame) -> DataFrame:
+def _call_side(calls: DataFrame, together: list[str] | None = None) -> DataFrame:
     needed = ["batch_date", "account_id", "agent", "action_code", "result_code"]
-    return classify_calls(distinct_call_rows(calls, needed)).select(
-        "batch_date",
+    rows = distinct_call_rows(calls, needed, together).withColumn("match_account", F.col("account_id"))
+    return classify_calls(rows).select(
+        "batch_date", "match_account",
         F.col("source_file").alias("call_file"),
         F.col("row_pos").alias("call_row_pos"),
         F.col("account_id").alias("call_account_id"),
@@ -63,15 +64,17 @@ def join_queue_calls(queue: DataFrame, calls: DataFrame, fill: bool = True) -> D
     With ``fill`` (the default) the team flags of queue rows nobody called
     are false rather than null.
     """
-    q = _queue_side(queue)
-    c = _call_side(calls)
+    matchable = F.col("batch_date").isNotNull() & non_empty("account_id")
+    q = _queue_side(queue.where(matchable))
+    c = _call_side(calls.where(matchable), together=ACCOUNT_DAY)
     matched_or_call_only = c.join(
         q,
-        (c.batch_date == q.batch_date) & (c.call_account_id == q.account_id),
+        (c.batch_date == q.batch_date) & (c.match_account == q.account_id),
         "left",
     ).select(c.batch_date, *[col for col in JOINED_COLUMNS if col != "batch_date"])
-    call_keys = c.select("batch_date", F.col("call_account_id").alias("account_id")).distinct()
-    queue_only = q.join(call_keys, ["batch_date", "account_id"], "left_anti").select(
+    call_keys = c.select("batch_date", F.col("match_account").alias("account_id")).distinct()
+    uncalled = q.join(call_keys, ["batch_date", "account_id"], "left_anti")
+    queue_only = uncalled.unionByName(_queue_side(queue.where("batch_date is null"))).select(
         "batch_date", "queue_file", "queue_sheet", "queue_row_pos",
         F.lit(None).cast("string").alias("call_file"),
         F.lit(None).cast("bigint").alias("call_row_pos"),
@@ -82,7 +85,8 @@ def join_queue_calls(queue: DataFrame, calls: DataFrame, fill: bool = True) -> D
         F.lit(None).cast("string").alias("result_prefix"),
         *[F.lit(None).cast("boolean").alias(f) for f in FLAG_COLUMNS],
     )
-    joined = matched_or_call_only.unionByName(queue_only)
+    unmatchable = _call_side(calls.where(~matchable)).drop("match_account")
+    joined = matched_or_call_only.unionByName(queue_only).unionByName(unmatchable, allowMissingColumns=True)
     return fill_flags(joined) if fill else joined
 
 
