@@ -48,12 +48,15 @@ SCRUBBED_COLUMNS = [
 _LOCAL_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: list[str], partitions: int | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Add ``position``: the 0-based index of each row in ``order`` (a unique key).
 
     Copies of a row are numbered once.  Range partitioning spreads the rows evenly, a local counter numbers each
     sorted partition, and partition offsets come from the per-partition row
-    counts (as many rows as partitions, so their broadcast is bounded).
+    counts (as many rows as partitions, so their broadcast is bounded).  Only
+    ``columns`` are stored and returned, if given.
     """
     spark = df.sparkSession
     use_checkpoint_dir(spark)
@@ -61,7 +64,7 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None)
     ranged = df.repartitionByRange(n, *order).distinct().sortWithinPartitions(*order)
     part = F.spark_partition_id().cast("long")
     local = ranged.select(
-        "*",
+        *(columns or ["*"]),
         part.alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(part, _LOCAL_BITS)).alias("_local"),
     ).checkpoint(eager=True)
@@ -76,8 +79,8 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None)
 
 
 def row_sequence(queue: DataFrame, calls: DataFrame) -> DataFrame:
-    """Queue rows with an account, then call rows, each source row once, with their
-    global position and identifiers."""
+    """The identifiers of queue rows with an account, then of call rows, each source row
+    once, with their global position."""
     q = drop_null_accounts(queue).select(
         F.lit(0).alias("part"), "batch_date", "source_file", "sheet_idx", "row_pos", "sheet",
         "account_id", F.col("associate").alias("staff"),
@@ -86,7 +89,7 @@ def row_sequence(queue: DataFrame, calls: DataFrame) -> DataFrame:
         F.lit(1).alias("part"), "batch_date", "source_file", F.lit(0).alias("sheet_idx"), "row_pos",
         F.lit("").alias("sheet"), "account_id", F.col("agent").alias("staff"),
     )
-    return number_rows(q.unionByName(c), SEQUENCE_ORDER)
+    return number_rows(q.unionByName(c), SEQUENCE_ORDER, columns=["account_id", "staff"])
 
 
 def identifier_domain(queue: DataFrame, calls: DataFrame) -> DataFrame:

@@ -55,3 +55,10 @@ def test_number_rows_is_dense(spark):
 def test_copies_are_numbered_once(spark):
     df = spark.range(0, 100).selectExpr("id % 50 AS k")
     assert sorted(tuple(r) for r in scrub.number_rows(df, ["k"], partitions=3).collect()) == [(i, i) for i in range(50)]
+
+
+def test_numbering_stores_only_the_asked_columns(spark):
+    df = spark.range(0, 20).selectExpr("id AS k", "id * 2 AS v")
+    numbered = scrub.number_rows(df, ["k"], partitions=3, columns=["v"])
+    assert numbered.columns == ["v", "position"]
+    assert sorted(tuple(r) for r in numbered.collect()) == [(2 * i, i) for i in range(20)]
