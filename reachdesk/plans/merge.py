@@ -123,14 +123,33 @@ def merge_queue_exports(spark: SparkSession, table_path: str, arrivals: list[Dat
         merge_into(spark, table_path, batch, QUEUE_ROW_KEY, staging_root)
 
 
+def landing_ranges(times: DataFrame, groups: int) -> list[tuple[str, str] | None]:
+    """First and last of each of ``groups`` equal-sized groups of landing times, as text; None for an empty group.
+
+    ``times`` has one column.  One row per group reaches the driver.
+    """
+    column = times.columns[0]
+    ranked = times.distinct().where(F.col(column).isNotNull()).withColumn(
+        "_group", F.ntile(groups).over(Window.orderBy(column))
+    )
+    ends = ranked.groupBy("_group").agg(*(end(column).cast("string").alias(end.__name__) for end in (F.min, F.max)))
+    found = {row["_group"]: (row["min"], row["max"]) for row in ends.collect()}
+    return [found.get(group) for group in range(1, groups + 1)]
+
+
+def landed_within(df: DataFrame, time_column: str, ends: tuple[str, str] | None) -> DataFrame:
+    """The rows that landed in a range; the condition lets Spark skip files and row groups."""
+    if ends is None:
+        return df.limit(0)
+    kind = df.schema[time_column].dataType
+    return df.where(F.col(time_column).between(*(F.lit(end).cast(kind) for end in ends)))
+
+
 def landing_groups(df: DataFrame, time_column: str, groups: int) -> list[DataFrame]:
     """Split rows into ``groups`` arrival groups by landing time, in landing order.
 
     The distinct landing times (one per landed file) are ranked into
     equal-sized groups; every row of one landing time falls in one group.
     """
-    times = df.select(time_column).distinct()
-    ranked = times.withColumn("_group", F.ntile(groups).over(Window.orderBy(time_column)))
-    # One row per landing time, however many rows landed then.
-    tagged = df.join(F.broadcast(ranked), time_column).select(*df.columns, "_group")
-    return [tagged.where(F.col("_group") == g).drop("_group") for g in range(1, groups + 1)]
+    ranges = landing_ranges(df.select(time_column), groups)
+    return [landed_within(df, time_column, ends) for ends in ranges]

@@ -10,6 +10,8 @@ import re
 import pytest
 
 from reachdesk import jobs
+from reachdesk.plans import merge
+from reachdesk.sources.tables import load_queue_snapshot
 
 
 def _plan(df) -> str:
@@ -81,3 +83,9 @@ def test_queue_rows_and_calls_are_shuffled_once_for_their_join(spark, data_root)
     plan = _plan(jobs.join_queue_calls(spark, os.path.join(data_root, "sf0.001")))
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning" in plan
     assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_arrivals_are_read_by_their_landing_time(spark, data_root):
+    queue = load_queue_snapshot(spark, os.path.join(data_root, "sf0.001"))
+    for arrival in merge.landing_groups(queue, "batch_date", 3):
+        assert "GreaterThanOrEqual(batch_date" in _plan(arrival)
