@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachdesk.operators.cleaning import CALL_ROW_KEY, QUEUE_ROW_KEY
@@ -40,22 +40,14 @@ def arrivals_by_landing(queue: DataFrame, calls: DataFrame, groups: int) -> list
     The distinct landing days (a few per calendar day) are ranked into
     equal-sized groups; each arrival holds the rows that landed in its group.
     """
-    q = queue.withColumn("_landed", F.col("batch_date"))
-    c = calls.withColumn("_landed", F.to_date("loaded_at"))
-    landings = q.select("_landed").unionByName(c.select("_landed")).distinct()
-    ranked = landings.withColumn("_arrival", F.ntile(groups).over(Window.orderBy("_landed")))
-    # One row per landing day; the calendar bounds their number.
-    q = q.join(F.broadcast(ranked), "_landed")
-    c = c.join(F.broadcast(ranked), "_landed")
+    landings = queue.select(F.col("batch_date").alias("_landed")).unionByName(
+        calls.select(F.to_date("loaded_at").alias("_landed"))
+    )
     out = []
-    for g in range(1, groups + 1):
-        out.append(
-            (
-                g,
-                q.where(F.col("_arrival") == g).select(*QUEUE_COLUMNS),
-                c.where(F.col("_arrival") == g).select(*CALL_COLUMNS),
-            )
-        )
+    for g, days in enumerate(merge.landing_ranges(landings, groups), 1):
+        q = merge.landed_within(queue, "batch_date", days)
+        c = merge.landed_within(calls, "loaded_at", days and (days[0], f"{days[1]} 23:59:59.999999"))
+        out.append((g, q.select(*QUEUE_COLUMNS), c.select(*CALL_COLUMNS)))
     return out
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from compare import assert_same_rows
-from fixtures import queue_frame
+from fixtures import DAY, calls_frame, queue_frame
 from pyspark.sql import functions as F
 
 from reachdesk.plans import daily, incremental, merge
@@ -46,3 +47,11 @@ def test_new_exports_are_written_once(spark, scratch_dir):
     merge.merge_queue_exports(spark, f"{scratch_dir}/queue", [corrected], staging)
     rows = merge.read_table(spark, f"{scratch_dir}/queue", QUEUE_COLUMNS)
     assert rows.count() == queue_frame(spark).count() and rows.where("associate = 'GC-New'").count() == 1
+
+
+def test_arrivals_are_whole_landing_days_read_by_range(spark):
+    late = dt.datetime.combine(DAY, dt.time(23, 59, 59, 999999))
+    calls = calls_frame(spark, loaded=late).union(calls_frame(spark, loaded=late + dt.timedelta(microseconds=1)))
+    arrivals = incremental.arrivals_by_landing(queue_frame(spark), calls, 2)
+    assert [(q.count(), c.count()) for _, q, c in arrivals] == [(9, 9), (0, 9)]
+    assert all("Join" not in c._jdf.queryExecution().toString() for _, _, c in arrivals)
