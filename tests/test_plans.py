@@ -46,16 +46,16 @@ def test_roll_rates_broadcast_the_calendar(spark, data_root):
     assert tree.count("BroadcastHashJoin") >= 2
 
 
-def _aggregated_where_read(df) -> list[str]:
-    """Scans of account numbers whose rows are aggregated before their first shuffle."""
+def _aggregated_where_read(df, column: str = "account_id", step_name: str = "Aggregate") -> list[str]:
+    """Steps of that name between scans of a column (account numbers by default) and their first shuffle."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
     lines, found = out.getvalue().splitlines(), []
     for at, line in enumerate(lines):
-        if "FileScan" in line and "account_id" in line:
+        if "FileScan" in line and column in line:
             above = next(k for k in range(at, -1, -1) if "Exchange" in lines[k])
-            found += [line for step in lines[above:at] if "Aggregate" in step]
+            found += [line for step in lines[above:at] if step_name in step]
     return found
 
 
@@ -85,6 +85,12 @@ def test_queue_rows_and_calls_are_shuffled_once_for_their_join(spark, data_root)
     assert "ENSURE_REQUIREMENTS" not in plan
 
 
+@pytest.mark.parametrize("name", ["read_call_log", "read_queues"])
+def test_cells_are_dealt_out_before_rows_are_gathered(spark, data_root, name):
+    cells = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert _aggregated_where_read(cells, "value", "collect_list") == []
+
+
 def test_arrivals_are_read_by_their_landing_time(spark, data_root):
     queue = load_queue_snapshot(spark, os.path.join(data_root, "sf0.001"))
     for arrival in merge.landing_groups(queue, "batch_date", 3):
