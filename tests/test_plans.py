@@ -79,8 +79,9 @@ def test_propensity_reads_stored_account_days(spark, data_root):
     assert "account-days" in plan and "call_log" not in plan
 
 
-def test_queue_rows_and_calls_are_shuffled_once_for_their_join(spark, data_root):
-    plan = _plan(jobs.join_queue_calls(spark, os.path.join(data_root, "sf0.001")))
+@pytest.mark.parametrize("name", ["join_queue_calls", "fill_flags"])
+def test_queue_rows_and_calls_are_shuffled_once_for_their_join(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning" in plan
     assert "ENSURE_REQUIREMENTS" not in plan
 
