@@ -1,8 +1,7 @@
 """How much the daily reports changed once resent call files had landed.
 
-Only business days with resent calls can change, so only they are reported a
-second time, without those calls.  Both versions of a report are compared row
-by row, all measures of a row at once.
+Each report is computed once.  Beside every measure it holds the same measure
+without the resent calls, so both versions are compared row by row without a join.
 """
 
 from __future__ import annotations
@@ -24,23 +23,21 @@ def resent_calls(calls: DataFrame) -> DataFrame:
     return calls.where(F.to_date("loaded_at") > F.col("batch_date"))
 
 
-def _value_counts(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """Per business day: values of the later report, and how many changed or are new.
+def _value_counts(report: DataFrame, keys: list[str]) -> DataFrame:
+    """Per business day: values of the report, and how many changed or are new.
 
-    Measures are compared null-safe; report keys are never null.
+    An agent's row is new if it has no earlier call.  The other reports' rows
+    come from the queues, so they were there before.
     """
-    measures = [name for name in after.columns if name not in keys]
-    earlier = before.select(*keys, F.struct(*measures).alias("earlier"))
-    changes = [F.when(F.equal_null(F.col(name), F.col(f"earlier.{name}")), 0).otherwise(1) for name in measures]
-    known = F.col("earlier").isNotNull()
-    return (
-        after.join(earlier, keys, "left")
-        .groupBy("Batch_Date")
-        .agg(
-            (F.count("*") * len(measures)).alias("report_values"),
-            F.sum(F.when(known, reduce(lambda a, b: a + b, changes)).otherwise(0)).alias("changed_values"),
-            (F.count_if(~known) * len(measures)).alias("added_values"),
-        )
+    measures = [name for name in report.columns if name not in keys and reports.earlier(name) in report.columns]
+    changes = [F.when(F.equal_null(F.col(name), F.col(reports.earlier(name))), 0).otherwise(1) for name in measures]
+    known = F.lit(True)
+    if "Agent" in keys:
+        known = F.col(reports.earlier("Outbound_RPC")) + F.col(reports.earlier("Inbound_RPC")) > 0
+    return report.groupBy(F.col("Batch_Date").alias("batch_date")).agg(
+        (F.count("*") * len(measures)).alias("report_values"),
+        F.sum(F.when(known, reduce(lambda a, b: a + b, changes)).otherwise(0)).alias("changed_values"),
+        (F.count_if(~known) * len(measures)).alias("added_values"),
     )
 
 
@@ -51,31 +48,18 @@ def resend_impact(queue: DataFrame, calls: DataFrame) -> DataFrame:
         .groupBy("batch_date")
         .agg(F.count("*").alias("resent_calls"))
     )
-    # One row per business day at most, so the touched days can be broadcast.
-    touched = F.broadcast(resent.select("batch_date"))
-    punctual = calls.where(F.to_date("loaded_at") <= F.col("batch_date"))
-    before = three_reports(
-        queue.join(touched, "batch_date", "left_semi"), punctual.join(touched, "batch_date", "left_semi")
-    )
-    after = three_reports(queue, calls)
-    untouched = resent.select(F.col("batch_date").alias("Batch_Date"), F.lit(True).alias("touched"))
-    counts = []
-    for name, keys in _KEYS.items():
-        found = _value_counts(before[name], after[name], keys).join(F.broadcast(untouched), "Batch_Date", "left")
-        counts.append(
-            found.select(
-                F.col("Batch_Date").alias("batch_date"),
-                "report_values",
-                *(F.when(F.col("touched"), F.col(c)).otherwise(0).alias(c) for c in ("changed_values", "added_values")),
-            )
-        )
+    punctual = F.coalesce(F.to_date("loaded_at") <= F.col("batch_date"), F.lit(False))
+    both = three_reports(queue, calls.withColumn("punctual", punctual), earlier_calls="punctual")
+    counts = [_value_counts(both[name], keys) for name, keys in _KEYS.items()]
     sums = reduce(DataFrame.union, counts).groupBy("batch_date").agg(
         *(F.sum(name).alias(name) for name in ("report_values", "changed_values", "added_values"))
     )
     days = queue.select("batch_date").union(calls.select("batch_date")).distinct()
-    columns = ["resent_calls", "report_values", "changed_values", "added_values"]
+    touched = F.col("resent_calls").isNotNull()  # other days can't have changed
+    counts = {name: F.col(name) for name in ("resent_calls", "report_values")}
+    counts |= {name: F.when(touched, F.col(name)) for name in ("changed_values", "added_values")}
     return (
         days.join(resent, "batch_date", "left")
         .join(sums, "batch_date", "left")
-        .select("batch_date", *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns))
+        .select("batch_date", *(F.coalesce(c, F.lit(0)).cast("long").alias(name) for name, c in counts.items()))
     )

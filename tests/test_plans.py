@@ -86,6 +86,18 @@ def test_queue_rows_and_calls_are_shuffled_once_for_their_join(spark, data_root,
     assert "ENSURE_REQUIREMENTS" not in plan
 
 
+@pytest.mark.parametrize("name", ["bucket_summary", "associate_summary", "resend_impact"])
+def test_reports_shuffle_accounts_once(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    again = [line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line and "account_id" in line and "agent" not in line]
+    assert "REPARTITION_BY_NUM" in plan and len(again) <= (name == "resend_impact")  # calls per agent meet their day's roster first
+
+
+def test_resent_calls_need_each_report_once(spark, data_root):
+    tree = _plan(jobs.resend_impact(spark, os.path.join(data_root, "sf0.001"))).split("\n\n")[0]
+    assert tree.count("Scan parquet") <= 10
+
+
 @pytest.mark.parametrize("name", ["read_call_log", "read_queues"])
 def test_cells_are_dealt_out_before_rows_are_gathered(spark, data_root, name):
     cells = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))

@@ -59,6 +59,17 @@ def test_resent_calls_change_and_add_values(spark):
     assert tuple(second)[1:] == (0, 4 * 29, 0, 0)
 
 
+def test_an_agent_seen_only_in_resent_calls_adds_values(spark):
+    resent = calls_frame(spark, [("A3", "CR-Di", "CC", "CB")], source_file="again", loaded=LOADED + dt.timedelta(days=2))
+    punctual = calls_frame(spark, [("A3", "GC-Ann", "CC", "CB")])
+    # The same call may be sent again later; it stays an earlier call.
+    copy = calls_frame(spark, [("A3", "GC-Ann", "CC", "CB")], loaded=LOADED + dt.timedelta(days=2))
+    (found,) = resends.resend_impact(queue_frame(spark), punctual.union(copy).union(resent)).collect()
+    assert found["added_values"] == len(reports.AGENT_MEASURES)
+    # Total, inbound, HD or CR and its inbound contacts, for the bucket and the associate.
+    assert found["changed_values"] == 8
+
+
 def test_report_rows_come_in_key_order(spark):
     queue = queue_frame(spark).union(queue_frame(spark, day=LATER, source_file="later")).repartition(7, "account_id")
     ordered = reports.order_report(reports.bucket_summary(queue, calls_frame(spark, CALLS)), reports.BUCKET_KEYS)
