@@ -10,6 +10,7 @@ import re
 import pytest
 
 from reachdesk import jobs
+from reachdesk.operators import cleaning
 from reachdesk.plans import merge
 from reachdesk.sources.tables import load_queue_snapshot
 
@@ -93,6 +94,16 @@ def test_reports_shuffle_accounts_once(spark, data_root, name):
     assert "REPARTITION_BY_NUM" in plan and len(again) <= (name == "resend_impact")  # calls per agent meet their day's roster first
 
 
+def test_scrubbed_report_reads_only_its_columns(spark, data_root):
+    plan = _plan(jobs.scrubbed_associate_summary(spark, os.path.join(data_root, "sf0.001")))
+    assert "balance_due" not in plan and "call_ts" not in plan
+
+
+def test_rows_are_dealt_out_finer_than_the_session_sets(spark):
+    dealt = cleaning.deal_out(spark.range(10), "id")
+    assert dealt.rdd.getNumPartitions() == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_resent_calls_need_each_report_once(spark, data_root):
     tree = _plan(jobs.resend_impact(spark, os.path.join(data_root, "sf0.001"))).split("\n\n")[0]
     assert tree.count("Scan parquet") <= 10
