@@ -14,6 +14,8 @@ WEEK = 5
 HALF_LIFE = 20
 #: A day of the same weekday counts this many times as much as another.
 SAME_WEEKDAY = 3
+#: Weight of the latest day.  Weights are whole numbers, as sums of fractions depend on the order in which Spark adds them.
+FULL_WEIGHT = 2**30
 
 
 def _calendar(calls: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def call_volume_forecast(calls: DataFrame) -> DataFrame:
     )
     # ``since`` is the last day that a forecast may look at.
     history = volumes.select("*", _each((1, WEEK + 1), "since")).where("back >= since")
-    weight = F.pow(F.lit(0.5), (F.col("back") - F.col("since")) / HALF_LIFE)
+    weight = F.round(FULL_WEIGHT * F.pow(F.lit(0.5), (F.col("back") - F.col("since")) / HALF_LIFE)).cast("bigint")
     by_weekday = history.groupBy("since", "hour", "team", F.col("weekday").alias("earlier_weekday")).agg(
         F.sum(weight * F.col("calls")).alias("weighted_calls"), F.sum(weight).alias("weight")
     )
