@@ -15,7 +15,7 @@ HALF_LIFE = 20
 #: A day of the same weekday counts this many times as much as another.
 SAME_WEEKDAY = 3
 #: Weight of the latest day.  Weights are whole numbers, as sums of fractions depend on the order in which Spark adds them.
-FULL_WEIGHT = 2**30
+FULL_WEIGHT = 2**50
 
 
 def _calendar(calls: DataFrame) -> DataFrame:
@@ -59,13 +59,14 @@ def call_volume_forecast(calls: DataFrame) -> DataFrame:
     )
     # ``since`` is the last day that a forecast may look at.
     history = volumes.select("*", _each((1, WEEK + 1), "since")).where("back >= since")
-    weight = F.round(FULL_WEIGHT * F.pow(F.lit(0.5), (F.col("back") - F.col("since")) / HALF_LIFE)).cast("bigint")
+    weight = F.round(FULL_WEIGHT * F.pow(F.lit(0.5), (F.col("back") - F.col("since")) / HALF_LIFE)).cast("decimal(16,0)")
     by_weekday = history.groupBy("since", "hour", "team", F.col("weekday").alias("earlier_weekday")).agg(
         F.sum(weight * F.col("calls")).alias("weighted_calls"), F.sum(weight).alias("weight")
     )
     targets = volumes.where(F.col("back") <= WEEK).withColumn("since", F.when(F.col("back") > 0, WEEK + 1).otherwise(1))
     times = F.when(F.col("weekday") == F.col("earlier_weekday"), SAME_WEEKDAY).otherwise(1)
-    expected = F.sum(times * F.col("weighted_calls")) / F.sum(times * F.col("weight"))
+    weighted_calls, total = (F.sum(times * F.col(name)).cast("double") for name in ("weighted_calls", "weight"))
+    expected = weighted_calls / total
     return (
         targets.join(by_weekday, ["since", "hour", "team"], "left")
         .groupBy("target_date", "hour", "team", "back", "calls")
